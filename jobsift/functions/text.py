@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 # carriage return, the four separators U+001C-U+001F, space, NEL, no-break
 # space and the Unicode space separators.  Written with \x{..} escapes so the
 # same class works in Java regex and in RE2.
-WHITESPACE_RUN = (
+WHITESPACE = (
     r"[\x{09}-\x{0d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
-    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
+WHITESPACE_RUN = WHITESPACE + "+"
+OUTER_WHITESPACE = f"^{WHITESPACE_RUN}|{WHITESPACE_RUN}$"
 
 # Tokens: maximal runs of two or more Unicode letters, digits or underscores.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -78,6 +80,11 @@ def has_any(text: Column, terms: Iterable[str]) -> Column:
     return F.exists(_terms_array(terms), lambda t: text.contains(t))
 
 
+def strip_ws(c: str | Column) -> Column:
+    """Remove leading and trailing Unicode white space."""
+    return F.regexp_replace(col_of(c), OUTER_WHITESPACE, "")
+
+
 def collapse_whitespace(text: Column) -> Column:
     """Replace every run of Unicode white space by one space and strip."""
     return F.trim(F.regexp_replace(text, WHITESPACE_RUN, " "))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions import lexicons as lx
-from jobsift.functions.text import as_text, has_any, padded
+from jobsift.functions.text import as_text, has_any, padded, strip_ws
 
 LABEL_ALIASES = ("agent_loop_final_label", "agent_qc_final_label", "final_label", "qc_final_label")
 INTENSITY_ALIASES = (
@@ -194,7 +194,7 @@ def normalize_report_columns(cleaned: DataFrame) -> DataFrame:
         "agent_loop_needs_human_review",
     ):
         if c in cleaned.columns:
-            cols[c] = F.trim(as_text(c))
+            cols[c] = strip_ws(as_text(c))
     out = cleaned.withColumns(cols)
     intensity = F.col("agent_loop_clean_intensity")
     return out.withColumn(
@@ -208,7 +208,7 @@ def integration_level(label: Column, intensity: Column) -> Column:
     intensity ('' or non-numeric reads as 0): None for Exclude and
     Company-context only; Adjacent Low up to 1, else Moderate; Core
     Moderate up to 1, else High; null for any other label."""
-    level = F.coalesce(F.trim(intensity).try_cast("double"), F.lit(0.0))
+    level = F.coalesce(strip_ws(intensity).try_cast("double"), F.lit(0.0))
     return (
         F.when(label.isin("Exclude", "Company-context only"), F.lit("None"))
         .when(label == "Adjacent", F.when(level <= 1, F.lit("Low")).otherwise(F.lit("Moderate")))

@@ -104,8 +104,10 @@ def crosstab_long(
     if not values:
         schema = f"`{row_alias}` STRING, `{col_alias}` STRING, count BIGINT"
         return df.sparkSession.createDataFrame([], schema)
-    grid = base.groupBy(row_alias).pivot(col_alias, values).agg(F.count(F.lit(1)))
-    names = [c for c in grid.columns if c != row_alias]
+    # Pivot columns are named by value; values may differ only in case, so
+    # they are renamed by position before use.
+    names = [f"_v{i}" for i in range(len(values))]
+    grid = base.groupBy(row_alias).pivot(col_alias, values).agg(F.count(F.lit(1))).toDF(row_alias, *names)
     stack = ", ".join(
         f"{_sql_literal(v)}, coalesce(`{n}`, 0L)" for v, n in zip(values, names)
     )
@@ -169,7 +171,7 @@ def label_summary(
             F.coalesce("count", F.lit(0)).cast("long").alias("count"),
             "_pos",
         )
-        .withColumn("percent", F.coalesce(F.col("count") / total * F.lit(100.0), F.lit(0.0)))
+        .withColumn("percent", F.coalesce(F.try_divide(F.col("count"), total) * F.lit(100.0), F.lit(0.0)))
     )
     core = df.where(F.col(label) == core_label)
     core_total = core.select(F.count(F.lit(1)).cast("double")).scalar()
@@ -181,7 +183,7 @@ def label_summary(
             "count",
             (F.col("_pos") + F.lit(100)).alias("_pos"),
         )
-        .withColumn("percent", F.col("count") / core_total * F.lit(100.0))
+        .withColumn("percent", F.try_divide(F.col("count"), core_total) * F.lit(100.0))
     )
     total_row = df.agg(F.count(F.lit(1)).alias("count")).select(
         F.lit("total").alias("item"), F.lit("").alias("name"), "count", F.lit(1000).alias("_pos"), F.lit(100.0).alias("percent")

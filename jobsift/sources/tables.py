@@ -98,7 +98,6 @@ def write_single_csv(df: DataFrame, path: str) -> None:
         .write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
-        .option("emptyValue", "")
         .csv(path)
     )
 
