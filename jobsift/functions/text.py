@@ -134,9 +134,13 @@ def tokens(text: Column, stop_words: Sequence[str]) -> Column:
 
 
 def unigrams_and_bigrams(toks: Column) -> Column:
-    """Tokens followed by each adjacent pair joined by one space."""
-    pairs = F.transform(
-        F.slice(toks, 1, F.greatest(F.size(toks) - 1, F.lit(0))),
-        lambda t, i: F.concat(t, F.lit(" "), F.element_at(toks, i + 2)),
+    """Tokens followed by each adjacent pair joined by one space.
+
+    The pairs zip the token list with itself shifted by one, so the token
+    expression is evaluated a fixed number of times per row.
+    """
+    n = F.greatest(F.size(toks) - 1, F.lit(0))
+    pairs = F.zip_with(
+        F.slice(toks, 1, n), F.slice(toks, 2, n), lambda a, b: F.concat(a, F.lit(" "), b)
     )
     return F.concat(toks, pairs)

@@ -55,9 +55,16 @@ def sequence_rows(
         F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
     earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    offsets = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).select(
+        F.col("_range").alias("_o_range"),
+        *[F.col(g).alias(f"_o_g{i}") for i, g in enumerate(groups)],
+        "_first",
+        "_offset",
+    )
     offsets = sized_broadcast(offsets, OFFSETS_BROADCAST_MAX_ROWS)
-    cond = [ranged["_range"] == offsets["_range"]] + [ranged[g].eqNullSafe(offsets[g]) for g in groups]
+    cond = [F.col("_range") == F.col("_o_range")] + [
+        F.col(g).eqNullSafe(F.col(f"_o_g{i}")) for i, g in enumerate(groups)
+    ]
     joined = ranged.join(offsets, cond, "inner")
-    rank = (offsets["_offset"] + ranged["_local"] - offsets["_first"] + F.lit(1)).alias(rank_col)
-    return joined.select(*[ranged[c] for c in df.columns], rank)
+    rank = (F.col("_offset") + F.col("_local") - F.col("_first") + F.lit(1)).alias(rank_col)
+    return joined.select(*df.columns, rank)
