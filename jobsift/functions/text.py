@@ -106,8 +106,9 @@ def count_occurrences(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern)).cast("int")
 
 
-def first_match(text: Column, rules: Sequence[tuple[str, str]], default: str) -> Column:
-    """The category of the first rule whose regex matches, else ``default``.
+def first_match(text: Column, rules: Sequence[tuple[str, str]], default: str | None) -> Column:
+    """The category of the first rule whose regex matches, else ``default``
+    (null when ``default`` is None).
 
     ``rules`` is an ordered sequence of (category, Java regex) pairs.
     """
@@ -115,7 +116,8 @@ def first_match(text: Column, rules: Sequence[tuple[str, str]], default: str) ->
     for category, pattern in rules:
         cond = text.rlike(pattern)
         expr = F.when(cond, F.lit(category)) if expr is None else expr.when(cond, F.lit(category))
-    return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
+    fallback = F.lit(default).cast("string")
+    return fallback if expr is None else expr.otherwise(fallback)
 
 
 def english_stop_words() -> tuple[str, ...]:
