@@ -118,8 +118,8 @@ def standardize_labels(
             "agent_loop_clean_intensity": F.regexp_replace(as_text(intensity_col), r"\.0$", ""),
             "agent_loop_clean_role": as_text(role_col),
             "agent_loop_clean_notes": reason,
-            "_qc_title": as_text(title_col),
-            "_qc_description": as_text(desc_col),
+            "_qc_title": as_text(title_col) if title_col in df.columns else F.lit(""),
+            "_qc_description": as_text(desc_col) if desc_col in df.columns else F.lit(""),
         }
     )
 

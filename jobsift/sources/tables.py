@@ -85,19 +85,25 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
         raise ValueError(f"unsupported format {fmt!r}")
 
 
+# Written for null fields so that null and '' stay distinct in CSV.
+CSV_NULL = "\\N"
+
+
 def write_single_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as one headed CSV part file under ``path``.
 
-    Fields with commas, quotes or newlines are quoted and quotes doubled, so
-    reading it back with :func:`read_csv_export` gives the same rows.  Meant
-    for review exports, whose size is bounded by a label subset; the single
-    part file is written by one task.
+    Fields with commas, quotes or newlines are quoted and quotes doubled,
+    '' is written as ``""`` and null as ``\\N``, so reading it back with
+    :func:`read_csv_export` gives the same rows.  Meant for reports and
+    review exports, whose size is bounded by a label subset or a top-k; the
+    single part file is written by one task.
     """
     (
         df.coalesce(1)
         .write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
+        .option("nullValue", CSV_NULL)
         .csv(path)
     )
 
@@ -109,6 +115,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("nullValue", CSV_NULL)
         .csv(path)
     )
 
