@@ -11,9 +11,13 @@ Classes are indexed in ascending name order.
 from __future__ import annotations
 
 import json
+import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
@@ -55,6 +59,8 @@ class TrainParams:
     max_depth: int = 10
     seed: int = 42
     folds: int = 5
+    parallelism: int = 6
+    rows_per_partition: int = 20_000
     vocabulary: VocabularyParams = field(default_factory=VocabularyParams)
 
 
@@ -153,28 +159,48 @@ def train_with_cv(
     k = evaluation.fold_count(counts, params.folds)
     vocab = fit_vocabulary(texts, params.vocabulary).persist(StorageLevel.MEMORY_AND_DISK)
     size = vocab.count()
-    data = feature_table(texts, vocab, size, params.vocabulary, structured).persist(StorageLevel.MEMORY_AND_DISK)
+    # Size the cached training table to its row count: each optimiser
+    # iteration is one job over its partitions, so many near-empty
+    # partitions only add scheduling overhead.
+    parts = max(1, math.ceil(sum(counts.values()) / params.rows_per_partition))
+    data = (
+        feature_table(texts, vocab, size, params.vocabulary, structured)
+        .coalesce(parts)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     oof = None
+    jobs = {}
     if k >= 2:
-        with_fold = evaluation.stratified_folds(data, k, counts).persist(StorageLevel.MEMORY_AND_DISK)
-        parts = []
-        for i in range(1, k + 1):
+        with_fold = (
+            evaluation.stratified_folds(data, k, counts).coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        base = ["job_id", *text_columns, "label", "model_text", "text_md5", "fold"]
+
+        def fold_job(i: int) -> DataFrame:
             train = with_fold.where(F.col("fold") != i)
             test = with_fold.where(F.col("fold") == i)
             if refit_per_fold:
                 fold_vocab = fit_vocabulary(train, params.vocabulary).persist(StorageLevel.MEMORY_AND_DISK)
                 fold_size = fold_vocab.count()
-                base = ["job_id", *text_columns, "label", "model_text", "text_md5", "fold"]
-                train = feature_table(train.select(*base), fold_vocab, fold_size, params.vocabulary, structured)
-                test = feature_table(test.select(*base), fold_vocab, fold_size, params.vocabulary, structured)
-            fold_counts = evaluation.class_counts(train)
-            model = fit(train, classes, params, fold_counts)
+                train = feature_table(train.select(*base), fold_vocab, fold_size, params.vocabulary, structured).coalesce(parts)
+                test = feature_table(test.select(*base), fold_vocab, fold_size, params.vocabulary, structured).coalesce(parts)
+            model = fit(train, classes, params, evaluation.class_counts(train))
             pred = predict_with(model, test, classes, "predicted_label", "_p").drop("_p")
-            parts.append(pred.select("job_id", *text_columns, "label", "fold", "predicted_label"))
+            return pred.select("job_id", *text_columns, "label", "fold", "predicted_label")
+
+        jobs = {i: (fold_job, i) for i in range(1, k + 1)}
+    jobs["final"] = (lambda _: fit(data, classes, params, counts), None)
+    # The fold models and the final model are independent fits; run them as
+    # concurrent Spark jobs, as cross-validation with parallelism does.
+    with ThreadPoolExecutor(max_workers=min(len(jobs), params.parallelism)) as pool:
+        futures = {name: pool.submit(fn, arg) for name, (fn, arg) in jobs.items()}
+        results = {name: f.result() for name, f in futures.items()}
+    final_model = results.pop("final")
+    if results:
+        parts = [results[i] for i in sorted(results)]
         oof = parts[0]
         for p in parts[1:]:
             oof = oof.unionByName(p)
-    final_model = fit(data, classes, params, counts)
     final = Bundle(vocab, final_model, classes, list(text_columns), list(lx.STRUCTURED_FEATURE_NAMES) if structured else None, size, params.kind)
     return CvResult(oof, k, final, counts)
 
@@ -184,14 +210,16 @@ def top_terms(bundle: Bundle, n: int = 40, negative: bool = False) -> DataFrame:
     terms with the highest (or, with ``negative``, lowest) coefficient, ties
     by term.  Structured features after the vocabulary are not terms."""
     spark = bundle.vocabulary.sparkSession
-    coef = bundle.model.coefficientMatrix.toArray()
+    coef = bundle.model.coefficientMatrix.toArray()[:, : bundle.vocab_size]
     classes = bundle.classes
-    rows = [
-        (classes[c], int(j), float(coef[c, j]))
-        for c in range(coef.shape[0])
-        for j in range(min(bundle.vocab_size, coef.shape[1]))
-    ]
-    table = spark.createDataFrame(rows, "class STRING, index INT, coefficient DOUBLE")
+    frame = pd.DataFrame(
+        {
+            "class": np.repeat(np.array(classes, dtype=object), coef.shape[1]),
+            "index": np.tile(np.arange(coef.shape[1], dtype=np.int32), coef.shape[0]),
+            "coefficient": coef.reshape(-1).astype(np.float64),
+        }
+    )
+    table = spark.createDataFrame(frame, "class STRING, index INT, coefficient DOUBLE")
     joined = table.join(F.broadcast(bundle.vocabulary.select("index", "term")), "index")
     order = F.asc("coefficient") if negative else F.desc("coefficient")
     w = Window.partitionBy("class").orderBy(order, F.asc("term"))
