@@ -14,6 +14,7 @@ import math
 from dataclasses import dataclass
 from typing import Sequence
 
+from pyspark.ml.feature import NGram, StopWordsRemover
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,12 +76,27 @@ def with_model_text(df: DataFrame, cols: Sequence[str] = TRAINING_TEXT_COLUMNS)
     return df.withColumn("model_text", text).withColumn("text_md5", text_md5(F.col("model_text")))
 
 
+def document_tokens(docs: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """Add ``_terms``: the unigrams of ``model_text`` (lower-cased word tokens
+    minus stop words, in order) followed by its bigrams.
+
+    Stop words are removed by MLlib's ``StopWordsRemover`` (a hash-set lookup
+    that keeps order and repeats) and pairs formed by ``NGram``, both in the
+    JVM; bigrams therefore span removed stop words.
+    """
+    raw = docs.withColumn("_raw", tokens(F.col("model_text"), ()))
+    kept = StopWordsRemover(inputCol="_raw", outputCol="_tokens", stopWords=list(stop_words), caseSensitive=True)
+    pairs = NGram(n=2, inputCol="_tokens", outputCol="_pairs")
+    out = pairs.transform(kept.transform(raw))
+    return out.withColumn("_terms", F.concat("_tokens", "_pairs")).drop("_raw", "_tokens", "_pairs")
+
+
 def document_terms(docs: DataFrame, keys: Sequence[str], stop_words: Sequence[str]) -> DataFrame:
     """``(keys..., term, count)``: occurrences of each unigram and bigram in
     each document.  ``docs`` must be unique on ``keys``; the aggregation
     reuses the partitioning that made them unique."""
-    toks = docs.select(*keys, tokens(F.col("model_text"), stop_words).alias("_tokens"))
-    exploded = toks.select(*keys, F.explode(unigrams_and_bigrams(F.col("_tokens"))).alias("term"))
+    toks = document_tokens(docs.select(*keys, "model_text"), stop_words)
+    exploded = toks.select(*keys, F.explode("_terms").alias("term"))
     return exploded.groupBy(*keys, "term").agg(F.count(F.lit(1)).cast("int").alias("count"))
 
 

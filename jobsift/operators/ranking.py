@@ -34,14 +34,18 @@ def sequence_rows(
 ) -> DataFrame:
     """Add ``rank_col``: 1, 2, ... in ``order`` within each group of ``groups``.
 
-    Rows equal in every order key receive consecutive numbers in an
-    unspecified order; give a unique tie-breaker when that matters.  Meant
+    Rows equal in every order key receive consecutive numbers, ordered by a
+    hash of the whole row; give a unique tie-breaker when the order among
+    them matters.  Meant
     for few groups (labels, classes); the offsets table grows with
     partitions x groups.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(g) for g in groups] + [_c(o) for o in order]
+    # A hash of the whole row ends the key, so rows that tie on the order keys
+    # (a hot value) still spread over ranges; only exact copies stay together.
+    tie = F.xxhash64(*[F.col(c) for c in df.columns])
+    keys = [F.col(g) for g in groups] + [_c(o) for o in order] + [tie]
     ranged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)

@@ -151,8 +151,8 @@ def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
 def approx_term_document_frequency(spark: SparkSession, root: str, eps: float = 0.0001) -> DataFrame:
     """Approximate document frequency of every term, for vocabulary pruning
     on very large training sets: lossy counting per partition."""
-    texts = training_texts(spark, root)
-    terms = F.array_distinct(unigrams_and_bigrams(tokens(F.col("model_text"), english_stop_words())))
+    texts = features.document_tokens(training_texts(spark, root).select("model_text"), english_stop_words())
+    terms = F.array_distinct(F.col("_terms"))
     est = approx.lossy_document_frequency(texts.select(terms.alias("terms")), "terms", eps)
     upper = F.col("n") * F.lit(0.9) + F.col("n") * F.lit(eps)
     return est.where((F.col("est_df") >= 2) & (F.col("est_df") <= upper)).select("term", "est_df")
@@ -479,3 +479,35 @@ w AS (SELECT d.job_id, d.text_md5, d.term, (1 + ln(d.count)) * v.idf AS w
       FROM ({DOC_TERMS_SQL}) d JOIN v ON d.term = v.term)
 SELECT job_id, text_md5, term, w / sqrt(sum(w * w) OVER (PARTITION BY job_id, text_md5)) AS weight FROM w
 """
+
+
+def run_training(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """Batch job: train both models with cross-validation and write, per
+    model, the fold metrics, classification report, confusion matrix,
+    out-of-fold predictions, top terms and the saved bundle under ``out``;
+    the random-forest variant writes its fold metrics."""
+    from jobsift.sources.tables import write_single_csv, write_table
+
+    paths: dict[str, str] = {}
+
+    def put(name: str, df: DataFrame, csv: bool = True) -> None:
+        paths[name] = f"{out.rstrip('/')}/{name}"
+        (write_single_csv if csv else write_table)(df, paths[name])
+
+    rel = _cached(spark, root, "relevance")
+    if rel.oof is not None:
+        put("relevance_fold_metrics", evaluation.fold_metrics(rel.oof, lx.RELEVANCE_LABELS, "label", "predicted_label"))
+        put("relevance_classification_report", evaluation.classification_report(rel.oof, lx.RELEVANCE_LABELS, "label", "predicted_label"))
+        put("relevance_confusion_matrix", evaluation.confusion_matrix(rel.oof, lx.RELEVANCE_LABELS, "label", "predicted_label"))
+    put("relevance_predictions", train_relevance_model(spark, root), csv=False)
+    put("relevance_top_terms", models.top_terms(rel.final, 40))
+    integ = _cached(spark, root, "integration")
+    if integ.oof is not None:
+        put("integration_fold_metrics", evaluation.fold_metrics(integ.oof, lx.INTEGRATION_LEVELS, "label", "predicted_label"))
+        put("integration_classification_report", evaluation.classification_report(integ.oof, lx.INTEGRATION_LEVELS, "label", "predicted_label"))
+        put("integration_confusion_matrix", evaluation.confusion_matrix(integ.oof, lx.INTEGRATION_LEVELS, "label", "predicted_label"))
+        put("integration_predictions", train_integration_model(spark, root), csv=False)
+    put("integration_top_terms", integration_top_terms(spark, root))
+    put("integration_forest_fold_metrics", integration_forest_fold_metrics(spark, root))
+    paths.update({f"{k}_model": v for k, v in save_models(spark, root, f"{out.rstrip('/')}/models").items()})
+    return paths
