@@ -53,7 +53,7 @@ class TrainParams:
     """Optimiser settings and the classifier family."""
 
     max_iter: int = 100
-    tol: float = 1e-6
+    tol: float = 1e-4
     kind: str = "logistic"
     num_trees: int = 100
     max_depth: int = 10

@@ -215,21 +215,37 @@ def relevance_fold_metrics(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.fold_metrics(oof, lx.RELEVANCE_LABELS, "label", "predicted_label")
 
 
+REPORT_SCHEMA = "row STRING, precision DOUBLE, recall DOUBLE, f1 DOUBLE, support BIGINT"
+MATRIX_SCHEMA = "truth STRING, prediction STRING, count BIGINT"
+GATE_SCHEMA = (
+    "excluded_rows BIGINT, leaked_rows BIGINT, leak_share DOUBLE, rejected_rows BIGINT, "
+    "wrong_rejections BIGINT, wrong_reject_share DOUBLE"
+)
+
+
+def _or_empty(spark: SparkSession, oof: DataFrame | None, schema: str, build) -> DataFrame:
+    """Metrics of out-of-fold predictions; empty when cross-validation was
+    skipped because the smallest class has fewer than two rows."""
+    return spark.createDataFrame([], schema) if oof is None else build(oof)
+
+
 def relevance_classification_report(spark: SparkSession, root: str) -> DataFrame:
     """Pooled per-class precision, recall, F1 and support with averages."""
-    oof = _relevance_oof(spark, root)
-    return evaluation.classification_report(oof, lx.RELEVANCE_LABELS, "label", "predicted_label")
+    return _or_empty(spark, _relevance_oof(spark, root), REPORT_SCHEMA, lambda o: evaluation.classification_report(
+        o, lx.RELEVANCE_LABELS, "label", "predicted_label"))
 
 
 def relevance_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     """True-by-predicted counts of relevance predictions."""
-    return evaluation.confusion_matrix(_relevance_oof(spark, root), lx.RELEVANCE_LABELS, "label", "predicted_label")
+    return _or_empty(spark, _relevance_oof(spark, root), MATRIX_SCHEMA, lambda o: evaluation.confusion_matrix(
+        o, lx.RELEVANCE_LABELS, "label", "predicted_label"))
 
 
 def relevance_gate_errors(spark: SparkSession, root: str) -> DataFrame:
     """How often the gate lets out-of-scope postings through, and how often
     its rejections were in scope."""
-    return evaluation.gate_errors(_relevance_oof(spark, root), "Exclude", "label", "predicted_label")
+    return _or_empty(spark, _relevance_oof(spark, root), GATE_SCHEMA, lambda o: evaluation.gate_errors(
+        o, "Exclude", "label", "predicted_label"))
 
 
 def relevance_top_terms(spark: SparkSession, root: str) -> DataFrame:
@@ -240,12 +256,23 @@ def relevance_top_terms(spark: SparkSession, root: str) -> DataFrame:
 def relevance_cv_refit_per_fold(spark: SparkSession, root: str) -> DataFrame:
     """Leak-free cross-validation: vocabulary, idf and weights refit per fold."""
     result = _cached(spark, root, "relevance_refit")
+    if result.oof is None:
+        return relevance_rows(spark, root).select(
+            "job_id", F.col("label").alias("true_label"), F.lit(None).cast("string").alias("predicted_label")
+        )
     return _oof(result, "true_label", "predicted_label", False)
 
 
+def _oof_or_null(spark: SparkSession, root: str, kind: str, rows: DataFrame) -> DataFrame:
+    result = _cached(spark, root, kind)
+    if result.oof is None:
+        return rows.select("job_id", F.col("label").alias("true_level"), F.lit(None).cast("string").alias("predicted_level"))
+    return _oof(result, "true_level", "predicted_level", False)
+
+
 def train_integration_model(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-fold AI-integration predictions, one per training row."""
-    return _oof(_cached(spark, root, "integration"), "true_level", "predicted_level", False)
+    return _oof_or_null(spark, root, "integration", integration_rows(spark, root))
 
 
 def _integration_oof(spark, root):
@@ -262,12 +289,14 @@ def integration_fold_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def integration_classification_report(spark: SparkSession, root: str) -> DataFrame:
     """Pooled per-level precision, recall, F1 and support with averages."""
-    return evaluation.classification_report(_integration_oof(spark, root), lx.INTEGRATION_LEVELS, "label", "predicted_label")
+    return _or_empty(spark, _integration_oof(spark, root), REPORT_SCHEMA, lambda o: evaluation.classification_report(
+        o, lx.INTEGRATION_LEVELS, "label", "predicted_label"))
 
 
 def integration_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     """True-by-predicted counts of integration predictions."""
-    return evaluation.confusion_matrix(_integration_oof(spark, root), lx.INTEGRATION_LEVELS, "label", "predicted_label")
+    return _or_empty(spark, _integration_oof(spark, root), MATRIX_SCHEMA, lambda o: evaluation.confusion_matrix(
+        o, lx.INTEGRATION_LEVELS, "label", "predicted_label"))
 
 
 def integration_top_terms(spark: SparkSession, root: str) -> DataFrame:
@@ -281,7 +310,7 @@ def integration_top_terms(spark: SparkSession, root: str) -> DataFrame:
 def train_integration_forest(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-fold predictions of a class-weighted random forest on the same
     features, for comparison with the logistic model."""
-    return _oof(_cached(spark, root, "forest"), "true_level", "predicted_level", False)
+    return _oof_or_null(spark, root, "forest", integration_rows(spark, root))
 
 
 def integration_forest_fold_metrics(spark: SparkSession, root: str) -> DataFrame:
