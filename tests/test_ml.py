@@ -112,17 +112,9 @@ def test_load_rejects_changed_feature_order(spark, small_root, tmp_path):
 
 
 def test_stream_equals_batch(spark, small_root):
-    batch = sorted(tuple(sorted(r.asDict().items(), key=str)) for r in modeling.gated_scoring_batch(spark, small_root).collect())
+    import oracle
     from jobsift.streaming import scoring_stream
 
-    stream = sorted(
-        tuple(sorted(r.asDict().items(), key=str)) for r in scoring_stream.gated_scoring_stream(spark, small_root).collect()
-    )
-    assert len(batch) == len(stream)
-    for a, b in zip(batch, stream):
-        for (ka, va), (kb, vb) in zip(a, b):
-            assert ka == kb
-            if isinstance(va, dict):
-                assert all(math.isclose(va[c], vb[c], rel_tol=1e-9) for c in va)
-            else:
-                assert va == vb
+    batch = oracle.rows_of(modeling.gated_scoring_batch(spark, small_root).toPandas())
+    stream = oracle.rows_of(scoring_stream.gated_scoring_stream(spark, small_root).toPandas())
+    assert batch == stream
