@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
 from jobsift.functions import lexicons as lx
+from jobsift.session import checkpoint_root
 from jobsift.ml import evaluation
 from jobsift.ml.features import (
     VocabularyParams,
@@ -201,6 +202,14 @@ def train_with_cv(
         oof = parts[0]
         for p in parts[1:]:
             oof = oof.unionByName(p)
+        # Materialise the out-of-fold predictions in the shared checkpoint
+        # folder, so the cached training tables can be released and later
+        # reports read a short lineage.
+        checkpoint_root(spark)
+        oof = oof.checkpoint(eager=True)
+    if k >= 2:
+        with_fold.unpersist()
+    data.unpersist()
     final = Bundle(vocab, final_model, classes, list(text_columns), list(lx.STRUCTURED_FEATURE_NAMES) if structured else None, size, params.kind)
     return CvResult(oof, k, final, counts)
 

@@ -174,7 +174,7 @@ def _cached(spark: SparkSession, root: str, kind: str) -> models.CvResult:
         elif kind == "integration":
             result = models.train_with_cv(integration_rows(spark, root), lx.INTEGRATION_LEVELS, TRAIN_PARAMS, structured=True)
         elif kind == "forest":
-            params = TrainParams(kind="forest", num_trees=60, max_depth=12)
+            params = TrainParams(kind="forest", num_trees=40, max_depth=10)
             result = models.train_with_cv(integration_rows(spark, root), lx.INTEGRATION_LEVELS, params, structured=True)
         else:
             raise ValueError(kind)
