@@ -29,7 +29,6 @@ from jobsift.functions.text import (
     strip_ws,
     text_md5,
     tokens,
-    unigrams_and_bigrams,
 )
 from jobsift.operators.joins import sized_broadcast
 

@@ -14,13 +14,11 @@ metric, top-term and scoring queries over the same data train once.
 from __future__ import annotations
 
 import os
-from typing import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions import lexicons as lx
-from jobsift.functions.text import english_stop_words, strip_ws, unigrams_and_bigrams, tokens
+from jobsift.functions.text import english_stop_words
 from jobsift.ml import evaluation, features, models
 from jobsift.ml.features import VocabularyParams
 from jobsift.ml.models import TrainParams
