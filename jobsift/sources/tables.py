@@ -9,7 +9,7 @@ error instead of an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.errors import AnalysisException
@@ -131,20 +131,24 @@ def read_labeled_batch_csvs(spark: SparkSession, folder: str, schema: StructType
     read by one task in order and the position can be stamped on the scan.
     Fails when the folder holds no CSV file.
     """
-    text = (
+    # One scan reads each (small) batch file whole; only its first line, the
+    # header, reaches the driver: one short string per file.
+    whole = (
         spark.read.option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv")
-        .text(folder)
+        .text(folder, wholetext=True)
     )
-    files = sorted(text.inputFiles())
-    if not files:
+    first_lines = whole.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.substring_index(F.regexp_replace("value", "^\ufeff", ""), "\n", 1).alias("header"),
+    ).collect()
+    if not first_lines:
         raise MissingTableError(f"no labeled batch CSV files under {folder}")
     wanted = {f.name: f for f in schema.fields}
     by_header: dict[tuple[str, ...], list[str]] = {}
-    for path in files:
-        first = spark.read.text(path).limit(1).collect()
-        header = tuple(h.strip().strip('"').lstrip("﻿") for h in first[0][0].split(",")) if first else ()
-        by_header.setdefault(header, []).append(path)
+    for row in sorted(first_lines, key=lambda r: r.path):
+        header = tuple(h.strip().strip('"') for h in row.header.rstrip("\r").split(","))
+        by_header.setdefault(header, []).append(row.path)
     parts = []
     for header, paths in by_header.items():
         file_schema = StructType(
@@ -164,7 +168,5 @@ def read_labeled_batch_csvs(spark: SparkSession, folder: str, schema: StructType
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p, allowMissingColumns=True)
-    from pyspark.sql import Window
-
     order = Window.partitionBy("source_batch_file").orderBy("_scan_position")
     return merged.withColumn("row_in_file", F.row_number().over(order)).drop("_scan_position")

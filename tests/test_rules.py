@@ -127,3 +127,23 @@ def test_name_rollups_and_master_grain(spark):
     assert by_job[4][0].company_industry_names == "Genomics; genomics"
     assert by_job[4][0].company_name_from_company_file is None
     assert sorted(r.company_description for r in by_job[1]) == ["new", "old"]
+
+
+def test_ind_nda_and_mentions(spark):
+    from jobsift.functions.text import IND_NDA_PATTERN, count_occurrences
+    from jobsift.plans.prefilter import AI_ML_MENTION, PYTHON_MENTION, SAS_MENTION
+
+    cases = [
+        ("IND-enabling studies; file the IND and NDA", 3),
+        ("Indiana ind INDIANA", 0),
+        ("IND_x NDA2 xIND", 0),
+        ("(IND) NDA.", 2),
+        (None, 0),
+    ]
+    df = spark.createDataFrame([(t,) for t, _ in cases], "t STRING")
+    got = [r[0] for r in df.select(count_occurrences(F.coalesce("t", F.lit("")), IND_NDA_PATTERN)).collect()]
+    assert got == [n for _, n in cases]
+    flags = spark.createDataFrame(
+        [("Kansas office, SAS and Python", ), ("Pythonic machine learning",), ("NLP",)], "t STRING"
+    ).select(F.col("t").rlike(SAS_MENTION), F.col("t").rlike(PYTHON_MENTION), F.col("t").rlike(AI_ML_MENTION)).collect()
+    assert [tuple(r) for r in flags] == [(True, True, False), (False, False, True), (False, False, True)]
