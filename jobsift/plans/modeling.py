@@ -538,3 +538,28 @@ def run_training(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     put("integration_forest_fold_metrics", integration_forest_fold_metrics(spark, root))
     paths.update({f"{k}_model": v for k, v in save_models(spark, root, f"{out.rstrip('/')}/models").items()})
     return paths
+
+
+_STRUCT_VIEW = "(' ' || lower(model_text) || ' ')"
+
+ASSEMBLE_FEATURES_SQL = f"""
+WITH v AS ({FIT_VOCABULARY_SQL}),
+n AS (SELECT count(*) AS size FROM v),
+w AS (SELECT d.job_id, d.text_md5, v.index, (1 + ln(d.count)) * v.idf AS w
+      FROM ({DOC_TERMS_SQL}) d JOIN v ON d.term = v.term),
+tfidf AS (SELECT job_id, text_md5, CAST(index AS INTEGER) AS position,
+                 w / sqrt(sum(w * w) OVER (PARTITION BY job_id, text_md5)) AS value FROM w),
+docs AS (SELECT DISTINCT job_id, text_md5, model_text FROM ({TRAIN_TEXTS_SQL})),
+counts AS (
+  SELECT job_id, text_md5,
+    {_sql_count_list(_STRUCT_VIEW, lx.AI_ML_TERMS)} AS a, {_sql_count_list(_STRUCT_VIEW, lx.DATA_SCIENCE_TERMS)} AS d,
+    {_sql_count_list(_STRUCT_VIEW, lx.COMPUTATIONAL_BIO_TERMS)} AS c, {_sql_count_list(_STRUCT_VIEW, lx.BIOTECH_DOMAIN_TERMS)} AS b,
+    {_sql_count_list(_STRUCT_VIEW, lx.TOOLS_FRAMEWORK_TERMS)} AS t
+  FROM docs),
+structured AS (
+  SELECT job_id, text_md5, CAST((SELECT size FROM n) + p AS INTEGER) AS position, CAST(v AS DOUBLE) AS value
+  FROM counts, (SELECT unnest([0, 1, 2, 3, 4, 5]) AS p) ps,
+       LATERAL (SELECT CASE p WHEN 0 THEN a WHEN 1 THEN d WHEN 2 THEN c WHEN 3 THEN b WHEN 4 THEN t ELSE a + d + c + t END AS v)
+  WHERE v <> 0)
+SELECT * FROM tfidf UNION ALL SELECT * FROM structured
+"""

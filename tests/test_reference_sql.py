@@ -52,6 +52,7 @@ CASES = [
     (modeling.ngram_terms, modeling.NGRAM_TERMS_SQL),
     (modeling.fit_vocabulary, modeling.FIT_VOCABULARY_SQL),
     (modeling.tfidf_weights, modeling.TFIDF_WEIGHTS_SQL),
+    (modeling.assemble_features, modeling.ASSEMBLE_FEATURES_SQL),
 ]
 
 
