@@ -172,6 +172,7 @@ def train_with_cv(
     oof = None
     jobs = {}
     if k >= 2:
+        checkpoint_root(spark)
         with_fold = (
             evaluation.stratified_folds(data, k, counts).coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
         )
@@ -187,7 +188,10 @@ def train_with_cv(
                 test = feature_table(test.select(*base), fold_vocab, fold_size, params.vocabulary, structured).coalesce(parts)
             model = fit(train, classes, params, evaluation.class_counts(train))
             pred = predict_with(model, test, classes, "predicted_label", "_p").drop("_p")
-            return pred.select("job_id", *text_columns, "label", "fold", "predicted_label")
+            # Materialise this fold's predictions in the shared checkpoint
+            # folder while the other folds are still fitting, so the cached
+            # training tables can be released afterwards.
+            return pred.select("job_id", *text_columns, "label", "fold", "predicted_label").checkpoint(eager=True)
 
         jobs = {i: (fold_job, i) for i in range(1, k + 1)}
     jobs["final"] = (lambda _: fit(data, classes, params, counts), None)
@@ -198,15 +202,10 @@ def train_with_cv(
         results = {name: f.result() for name, f in futures.items()}
     final_model = results.pop("final")
     if results:
-        parts = [results[i] for i in sorted(results)]
-        oof = parts[0]
-        for p in parts[1:]:
-            oof = oof.unionByName(p)
-        # Materialise the out-of-fold predictions in the shared checkpoint
-        # folder, so the cached training tables can be released and later
-        # reports read a short lineage.
-        checkpoint_root(spark)
-        oof = oof.checkpoint(eager=True)
+        pieces = [results[i] for i in sorted(results)]
+        oof = pieces[0]
+        for piece in pieces[1:]:
+            oof = oof.unionByName(piece)
     if k >= 2:
         with_fold.unpersist()
     data.unpersist()

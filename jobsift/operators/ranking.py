@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsift.operators.joins import sized_broadcast
+from jobsift.session import checkpoint_root
 
 # The per-range counts are broadcast up to this many rows.
 OFFSETS_BROADCAST_MAX_ROWS = 2_000_000
@@ -36,9 +37,8 @@ def sequence_rows(
 
     Rows equal in every order key receive consecutive numbers, ordered by a
     hash of the whole row; give a unique tie-breaker when the order among
-    them matters.  Meant
-    for few groups (labels, classes); the offsets table grows with
-    partitions x groups.
+    them matters.  Meant for few groups (labels, classes); the offsets table
+    grows with partitions x groups.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -46,6 +46,11 @@ def sequence_rows(
     # (a hot value) still spread over ranges; only exact copies stay together.
     tie = F.xxhash64(*[F.col(c) for c in df.columns])
     keys = [F.col(g) for g in groups] + [_c(o) for o in order] + [tie]
+    checkpoint_root(spark)
+    # The ranged rows are checkpointed to the shared folder: the per-range
+    # counts and the final numbering then read one materialised copy instead
+    # of re-running the input plan, and positions stay fixed if an executor
+    # is lost.
     ranged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
@@ -54,6 +59,7 @@ def sequence_rows(
             "_local",
             F.monotonically_increasing_id() - F.shiftleft(F.col("_range").cast("long"), 33),
         )
+        .checkpoint(eager=True)
     )
     stats = ranged.groupBy("_range", *groups).agg(
         F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n")

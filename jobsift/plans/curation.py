@@ -104,7 +104,7 @@ def labeling_batches(broad: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Number broad-pool rows by job id, listing time and description (nulls
     first) and cut them into batches of ``size``."""
     ranked = sequence_rows(
-        broad,
+        broad.select("job_id", "title", "description", "listed_time"),
         [F.col("job_id").asc(), F.col("listed_time").asc(), F.col("description").asc_nulls_first()],
         rank_col="_rank",
     )
