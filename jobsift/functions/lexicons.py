@@ -291,8 +291,8 @@ STRUCTURED_FEATURE_NAMES = (
     "total_computational_signals",
 )
 
-# Domain pre-filter: LinkedIn industry ids for Biotechnology Research,
-# Biotechnology and Pharmaceutical Manufacturing.
+# Domain pre-filter: industry ids of Biotechnology Research (12),
+# Biotechnology (3238) and Pharmaceutical Manufacturing (15).
 DOMAIN_INDUSTRY_IDS = (12, 3238, 15)
 
 # Domain pre-filter keywords, matched case-insensitively as substrings of
