@@ -120,3 +120,25 @@ def test_approx_top_matches_exact_on_small_input(spark):
     for title, count in got.items():
         assert abs(count - exact[title]) <= math.ceil(0.001 * len(rows))
     assert set(got) == {t for t, _ in exact.most_common(3)}
+
+
+def test_read_table_csv_at_depth_and_missing(spark, tmp_path):
+    import pytest
+
+    from jobsift.sources.schemas import SKILLS
+    from jobsift.sources.tables import MissingTableError, read_table
+
+    nested = tmp_path / "raw" / "2024" / "lookups"
+    nested.mkdir(parents=True)
+    # Made-up lookup rows; one name holds a comma, quotes and a line break.
+    (nested / "skills.csv").write_text(
+        "﻿skill_abr,skill_name\nIT,Information Technology\nRSCH,\"Research, \"\"applied\"\"\nand basic\"\nNONE,\n",
+        encoding="utf-8",
+    )
+    df = read_table(spark, str(tmp_path / "raw"), "skills", SKILLS, fmt="csv")
+    rows = {r.skill_abr: r.skill_name for r in df.collect()}
+    assert rows == {"IT": "Information Technology", "RSCH": 'Research, "applied"\nand basic', "NONE": None}
+    with pytest.raises(MissingTableError):
+        read_table(spark, str(tmp_path / "raw"), "industries", fmt="csv")
+    with pytest.raises(MissingTableError):
+        read_table(spark, str(tmp_path / "raw"), "postings")
