@@ -5,11 +5,13 @@ ids form one key): a stored row is replaced only by a row that comes later
 in file-name-then-position order, whatever the arrival time, so the final
 table equals a one-shot merge of all rows.
 
-The stored table is versioned by micro-batch id: batch ``b`` reads the
-newest version older than ``b``, merges its rows and writes version ``b``
-with overwrite semantics.  A batch replayed after a restart therefore
-recomputes the same version from the same inputs, and a version whose write
-never committed is invisible (its files stay in a temporary folder).
+The stored table is split into hash buckets of ``job_id`` and versioned by
+micro-batch id.  Batch ``b`` rewrites only the buckets its rows touch: for
+each, it merges the bucket's newest version older than ``b`` with the new
+rows and writes them under version ``b``.  Readers take every bucket from
+its newest version.  A batch replayed after a restart recomputes the same
+version from the same inputs, and a version whose write never committed is
+invisible (its files stay in a temporary folder).
 """
 
 from __future__ import annotations
@@ -17,44 +19,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from jobsift.operators.labels import merge_batches
 from jobsift.session import work_path
 from jobsift.sources.schemas import LABELED_BATCHES
 from jobsift.streaming.common import file_stream, run_to_completion
 
+# Hash buckets of the stored table; a micro-batch rewrites only the buckets
+# it touches.
+BUCKETS = 64
 
-VERSIONED_SCHEMA = StructType(LABELED_BATCHES.fields + [StructField("version", LongType(), True)])
+STORED_SCHEMA = StructType(
+    LABELED_BATCHES.fields
+    + [StructField("version", LongType(), True), StructField("bucket", IntegerType(), True)]
+)
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64(F.col("job_id")), F.lit(BUCKETS)).cast("int")
 
 
 def _version_path(table: str, version: int) -> str:
     return f"{table.rstrip('/')}/version={int(version)}"
 
 
-def latest_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    """Newest committed version number (optionally older than ``before``)."""
+def _stored(spark: SparkSession, table: str) -> DataFrame | None:
     try:
-        versions = spark.read.schema(VERSIONED_SCHEMA).parquet(table).select("version")
+        return spark.read.schema(STORED_SCHEMA).parquet(table)
     except AnalysisException:
         return None
-    if before is not None:
-        versions = versions.where(F.col("version") < before)
-    found = versions.agg(F.max("version")).first()[0]
-    return None if found is None else int(found)
 
 
-def read_version(spark: SparkSession, table: str, version: int) -> DataFrame:
-    return spark.read.schema(LABELED_BATCHES).parquet(_version_path(table, version))
+def read_current(spark: SparkSession, table: str, before: int | None = None, buckets=None) -> DataFrame | None:
+    """The stored rows as of the newest version older than ``before`` (all
+    versions when None), optionally only for some buckets."""
+    stored = _stored(spark, table)
+    if stored is None:
+        return None
+    if before is not None:
+        stored = stored.where(F.col("version") < before)
+    if buckets is not None:
+        stored = stored.where(F.col("bucket").isin(list(buckets)))
+    latest = stored.select("bucket", "version").distinct().groupBy("bucket").agg(F.max("version").alias("version"))
+    # At most one row per bucket: a proven bound for the broadcast.
+    return stored.join(F.broadcast(latest), ["bucket", "version"]).select(*LABELED_BATCHES.fieldNames())
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, table: str, batch_id: int) -> None:
-    """Merge one micro-batch into the stored table as version ``batch_id``."""
-    previous = latest_version(spark, table, before=batch_id)
-    rows = batch.select(*LABELED_BATCHES.fieldNames())
+    """Merge one micro-batch into the touched buckets as version ``batch_id``."""
+    rows = batch.select(*LABELED_BATCHES.fieldNames()).withColumn("bucket", _bucket())
+    touched = [r[0] for r in rows.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    previous = read_current(spark, table, before=batch_id, buckets=touched)
+    combined = rows.drop("bucket")
     if previous is not None:
-        rows = read_version(spark, table, previous).unionByName(rows)
-    merge_batches(rows).write.mode("overwrite").parquet(_version_path(table, batch_id))
+        combined = previous.unionByName(combined)
+    merged = merge_batches(combined).withColumn("bucket", _bucket())
+    merged.write.mode("overwrite").partitionBy("bucket").parquet(_version_path(table, batch_id))
 
 
 def upsert_stream(spark: SparkSession, root: str, table: str, checkpoint: str) -> DataFrame:
@@ -66,10 +89,8 @@ def upsert_stream(spark: SparkSession, root: str, table: str, checkpoint: str) -
         .option("checkpointLocation", checkpoint)
     )
     run_to_completion(writer)
-    latest = latest_version(spark, table)
-    if latest is None:
-        return spark.createDataFrame([], LABELED_BATCHES)
-    return read_version(spark, table, latest)
+    current = read_current(spark, table)
+    return spark.createDataFrame([], LABELED_BATCHES) if current is None else current
 
 
 def upsert_labeled_batches(spark: SparkSession, root: str) -> DataFrame:
