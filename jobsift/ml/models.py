@@ -243,10 +243,11 @@ def top_terms(bundle: Bundle, n: int = 40, negative: bool = False) -> DataFrame:
 
 
 def save_bundle(bundle: Bundle, path: str) -> None:
-    """Save vocabulary (Parquet), classifier (MLlib format) and metadata."""
+    """Save vocabulary (Parquet), classifier (MLlib format) and metadata
+    under ``path``, which must not exist yet."""
     spark = bundle.vocabulary.sparkSession
-    bundle.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
-    bundle.model.write().overwrite().save(f"{path}/classifier")
+    bundle.vocabulary.write.parquet(f"{path}/vocabulary")
+    bundle.model.write().save(f"{path}/classifier")
     meta = {
         "classes": bundle.classes,
         "text_columns": bundle.text_columns,
@@ -254,7 +255,7 @@ def save_bundle(bundle: Bundle, path: str) -> None:
         "vocab_size": bundle.vocab_size,
         "kind": bundle.kind,
     }
-    spark.createDataFrame([(json.dumps(meta),)], "value STRING").coalesce(1).write.mode("overwrite").text(f"{path}/metadata")
+    spark.createDataFrame([(json.dumps(meta),)], "value STRING").coalesce(1).write.text(f"{path}/metadata")
 
 
 def load_bundle(spark: SparkSession, path: str, expect_structured: Sequence[str] | None = None) -> Bundle:

@@ -124,11 +124,11 @@ def prepare_labeling_batches(spark: SparkSession, root: str) -> DataFrame:
     return labeling_batches(triage.broad_pool(scored_master(spark, root)))
 
 
-def write_labeling_batches(batches: DataFrame, out: str) -> None:
+def write_labeling_batches(batches: DataFrame, out: str, mode: str = "errorifexists") -> None:
     """One folder per batch number, each holding that batch's CSV rows."""
     (
         batches.repartition("batch_number")
-        .write.mode("overwrite")
+        .write.mode(mode)
         .partitionBy("batch_number")
         .option("header", True)
         .option("escape", '"')
@@ -167,7 +167,7 @@ def listing_time_coverage(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def run_curation(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+def run_curation(spark: SparkSession, root: str, out: str, mode: str = "errorifexists") -> dict[str, str]:
     """Batch job: write the master table, the scored master, the three pool
     tables, the funnel and the top lists under ``out``.
 
@@ -179,19 +179,19 @@ def run_curation(spark: SparkSession, root: str, out: str) -> dict[str, str]:
         "top_core_titles", "top_core_job_industries", "top_core_company_industries",
     )}
     master = master_table(spark, root)
-    write_table(triage.score_pools(master), paths["scored"])
+    write_table(triage.score_pools(master), paths["scored"], mode=mode)
     scored = spark.read.parquet(paths["scored"])
-    write_table(scored.drop(*SCORE_COLUMNS[2:]), paths["master"])
+    write_table(scored.drop(*SCORE_COLUMNS[2:]), paths["master"], mode=mode)
     for flag, name in (("in_broad", "broad_pool"), ("in_computational", "computational_pool"), ("in_core", "core_pool")):
-        write_table(triage.pool_table(scored, flag), paths[name])
-    write_single_csv(triage.pool_funnel(scored), paths["pool_funnel"])
+        write_table(triage.pool_table(scored, flag), paths[name], mode=mode)
+    write_single_csv(triage.pool_funnel(scored), paths["pool_funnel"], mode)
     core = triage.core_pool(scored)
     for col, k, name in (
         ("title", 80, "top_core_titles"),
         ("job_industry_names", 60, "top_core_job_industries"),
         ("company_industry_names", 60, "top_core_company_industries"),
     ):
-        write_single_csv(reports.top_values(core, col, col, k, nulls="drop"), paths[name])
+        write_single_csv(reports.top_values(core, col, col, k, nulls="drop"), paths[name], mode)
     return paths
 
 

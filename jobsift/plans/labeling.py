@@ -58,18 +58,18 @@ def top_batch_roles(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_values(merged_batches(spark, root), "ai_role", "role", 20, nulls="keep")
 
 
-def run_batch_merge(spark: SparkSession, batches: DataFrame, out: str) -> dict[str, str]:
+def run_batch_merge(spark: SparkSession, batches: DataFrame, out: str, mode: str = "errorifexists") -> dict[str, str]:
     """Batch job: audit repeats, keep the last label per posting, write the
     merged table and its label, role and confidence counts under ``out``."""
     if not batches.columns or batches.isEmpty():
         raise MissingTableError("no labeled batch rows to merge")
     paths = {n: f"{out.rstrip('/')}/{n}" for n in ("merged", "duplicate_audit", "label_counts", "top_roles", "confidence_counts")}
-    write_single_csv(labels.duplicate_audit(batches), paths["duplicate_audit"])
-    write_table(labels.merge_batches(batches), paths["merged"])
+    write_single_csv(labels.duplicate_audit(batches), paths["duplicate_audit"], mode)
+    write_table(labels.merge_batches(batches), paths["merged"], mode=mode)
     merged = spark.read.parquet(paths["merged"])
-    write_single_csv(reports.value_counts(merged, "ai_manual_label", "label"), paths["label_counts"])
-    write_single_csv(reports.top_values(merged, "ai_role", "role", 20, nulls="keep"), paths["top_roles"])
-    write_single_csv(reports.value_counts(merged, "ai_confidence", "confidence"), paths["confidence_counts"])
+    write_single_csv(reports.value_counts(merged, "ai_manual_label", "label"), paths["label_counts"], mode)
+    write_single_csv(reports.top_values(merged, "ai_role", "role", 20, nulls="keep"), paths["top_roles"], mode)
+    write_single_csv(reports.value_counts(merged, "ai_confidence", "confidence"), paths["confidence_counts"], mode)
     return paths
 
 
@@ -143,13 +143,15 @@ def core_export(spark: SparkSession, root: str) -> DataFrame:
     return core_rows(cleaned_reviews(spark, root))
 
 
-def run_label_cleaning(spark: SparkSession, reviews: DataFrame, out: str) -> dict[str, str]:
+def run_label_cleaning(spark: SparkSession, reviews: DataFrame, out: str, mode: str = "errorifexists") -> dict[str, str]:
     """Batch job: correct labels, write the cleaned table and the audit."""
     paths = {n: f"{out.rstrip('/')}/{n}" for n in ("cleaned", "qc_audit", "top_clean_roles")}
-    write_table(labels.clean_labels(reviews), paths["cleaned"])
+    write_table(labels.clean_labels(reviews), paths["cleaned"], mode=mode)
     cleaned = spark.read.parquet(paths["cleaned"])
-    write_single_csv(labels.qc_audit(cleaned), paths["qc_audit"])
-    write_single_csv(reports.top_values(cleaned, "agent_loop_clean_role", "role", 30, nulls="keep"), paths["top_clean_roles"])
+    write_single_csv(labels.qc_audit(cleaned), paths["qc_audit"], mode)
+    write_single_csv(
+        reports.top_values(cleaned, "agent_loop_clean_role", "role", 30, nulls="keep"), paths["top_clean_roles"], mode
+    )
     return paths
 
 
@@ -297,22 +299,22 @@ def summary_text(summary: DataFrame) -> DataFrame:
     return summary.select(line.alias("value"))
 
 
-def run_label_reports(spark: SparkSession, cleaned: DataFrame, out: str) -> dict[str, str]:
+def run_label_reports(spark: SparkSession, cleaned: DataFrame, out: str, mode: str = "errorifexists") -> dict[str, str]:
     """Batch job: write the thirteen report tables, the Core export and the
     text summary under ``out``."""
     rows = labels.normalize_report_columns(cleaned)
     paths = {}
     for name, table in label_report_tables(rows).items():
         paths[name] = f"{out.rstrip('/')}/{name}"
-        write_single_csv(table, paths[name])
+        write_single_csv(table, paths[name], mode)
     paths["core_export"] = f"{out.rstrip('/')}/core_export"
-    write_single_csv(core_rows(cleaned), paths["core_export"])
+    write_single_csv(core_rows(cleaned), paths["core_export"], mode)
     paths["summary"] = f"{out.rstrip('/')}/summary"
     summary = reports.label_summary(
         cleaned.select(strip_ws(as_text(LABEL)).alias(LABEL), strip_ws(as_text(ROLE)).alias(ROLE)),
         LABEL, ROLE, lx.RELEVANCE_LABELS,
     )
-    summary_text(summary).coalesce(1).write.mode("overwrite").text(paths["summary"])
+    summary_text(summary).coalesce(1).write.mode(mode).text(paths["summary"])
     return paths
 
 

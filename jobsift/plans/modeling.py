@@ -508,7 +508,7 @@ SELECT job_id, text_md5, term, w / sqrt(sum(w * w) OVER (PARTITION BY job_id, te
 """
 
 
-def run_training(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+def run_training(spark: SparkSession, root: str, out: str, mode: str = "errorifexists") -> dict[str, str]:
     """Batch job: train both models with cross-validation and write, per
     model, the fold metrics, classification report, confusion matrix,
     out-of-fold predictions, top terms and the saved bundle under ``out``;
@@ -519,7 +519,10 @@ def run_training(spark: SparkSession, root: str, out: str) -> dict[str, str]:
 
     def put(name: str, df: DataFrame, csv: bool = True) -> None:
         paths[name] = f"{out.rstrip('/')}/{name}"
-        (write_single_csv if csv else write_table)(df, paths[name])
+        if csv:
+            write_single_csv(df, paths[name], mode)
+        else:
+            write_table(df, paths[name], mode=mode)
 
     rel = _cached(spark, root, "relevance")
     if rel.oof is not None:

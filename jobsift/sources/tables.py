@@ -72,9 +72,13 @@ def read_tables(spark: SparkSession, root: str, names, fmt: str = "parquet") ->
     return {n: read_table(spark, root, n, fmt=fmt) for n in names}
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> None:
-    """Overwrite a stage output.  Parquet between stages; CSV for export."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None, mode: str = "errorifexists") -> None:
+    """Write a stage output: Parquet between stages, CSV for export.
+
+    By default an existing path is an error; pass ``mode='overwrite'`` to
+    replace an earlier output deliberately.
+    """
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "parquet":
@@ -89,7 +93,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
 CSV_NULL = "\\N"
 
 
-def write_single_csv(df: DataFrame, path: str) -> None:
+def write_single_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as one headed CSV part file under ``path``.
 
     Fields with commas, quotes or newlines are quoted and quotes doubled,
@@ -100,7 +104,7 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     """
     (
         df.coalesce(1)
-        .write.mode("overwrite")
+        .write.mode(mode)
         .option("header", True)
         .option("escape", '"')
         .option("nullValue", CSV_NULL)
