@@ -91,7 +91,8 @@ def crosstab_long(
 
     The zero-filled grid comes from a pivot on the column variable, whose
     distinct values Spark bounds by ``max_columns``; the row variable may
-    have any number of values.
+    have any number of values.  A data value equal to ``margin_label`` would
+    be indistinguishable from a margin; pass another label for such data.
     """
     base = df.select(_c(row).alias(row_alias), _c(col).alias(col_alias))
     values = [
