@@ -126,6 +126,26 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def word_starts_hashed(data: np.ndarray, words: Words, lengths: tuple[int, ...], lower: bool = True) -> list[np.ndarray]:
+    """For each length, hashes of the words' first bytes, at most so many."""
+    values = _LOWER_VALUES if lower else _BYTE_VALUES
+    out = [np.empty(len(words.starts), np.uint64) for _ in lengths]
+    most, step = max(lengths), PIECE_BYTES // 8
+    for at in range(0, len(words.starts), step):
+        part = slice(at, at + step)
+        starts, ends = words.starts[part], words.ends[part]
+        offset = np.minimum(ends - starts, most)
+        gathered = np.zeros((len(starts), most + 1), np.uint64)
+        up, _ = _BYTE_POWERS.get(most + 1)
+        for i in range(most):
+            inside = offset > i
+            gathered[inside, i + 1] = values[data[starts[inside] + i]] * up[i]
+        np.cumsum(gathered, axis=1, out=gathered)
+        for hashes, length in zip(out, lengths, strict=True):
+            hashes[part] = mix(gathered[:, length] + np.uint64(length))
+    return out
+
+
 @dataclass
 class Lines:
     """Lines of consecutive texts: byte range, range without outer white space,
