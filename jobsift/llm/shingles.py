@@ -41,6 +41,7 @@ BLOCKS = 16
 MOST_SMALL = 10
 LIST_COST = 8  # of listing and checking a shingle, against one enumerated subset
 POSTINGS_EACH = 1 << 20
+MOST_SENT = 2_000_000
 
 POSTING = {"hash": "uint64", "doc": "int64", "size": "int32", "tag": "int16"}
 MEMBER = {"hash": "uint64", "doc": "int64", "size": "int32", "part": "int64"}
@@ -281,8 +282,9 @@ def _candidate_pairs(lists: DataFrame, rule: Similarity, groups: int, rest: bool
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     """The pairs whose sets reach the similarity."""
+    sets = stage(_with_shingles(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), rule), "candidate-sets")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -341,16 +343,15 @@ def near_copy_groups(
     links = listed.where("a is not null").select("a", "b").unionByName(copies)
 
     first = stage(_candidate_pairs(lists.withColumn("part", F.lit(0).cast("long")), rule, groups, rest=False), "pairs")
-    wanted = lists.select(F.col("doc").alias("id")).distinct()
-    sets = stage(_with_shingles(texts, wanted, rule), "candidate-sets")
-    links = stage(links.unionByName(_verified(first, sets, rule)), "links")
+    links = stage(links.unionByName(_verified(first, texts, rule)), "links")
 
     parts = connected_components(links)
     placed = lists.join(parts, lists["doc"] == parts["node"], "left").select(
         "hash", "doc", "size", F.coalesce("component", "doc").alias("part")
     )
-    more = stage(_verified(_candidate_pairs(placed, rule, groups, rest=True), sets, rule), "links")
+    more = stage(_candidate_pairs(placed, rule, groups, rest=True), "pairs")
     if not more.isEmpty():
+        more = stage(_verified(more, texts, rule), "links")
         parts = connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     return (
         sizes.join(parts, sizes["id"] == parts["node"], "left")
@@ -360,14 +361,20 @@ def near_copy_groups(
 
 
 def _with_shingles(texts: DataFrame, wanted: DataFrame, rule: Similarity) -> DataFrame:
-    """Shingle sets of the wanted ids, one row for each."""
+    """Shingle sets of the texts with the wanted ids.
+
+    So many ids as are known to fit go to every task; with more of them the
+    texts are shuffled."""
+    wanted = stage(wanted, "wanted")
+    if wanted.count() <= MOST_SENT:
+        wanted = F.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [found.tobytes() for _, found in _sets(batch, rule)]
             yield pa.record_batch([batch["id"], pa.array(sets, pa.binary())], names=["id", "shingles"])
 
-    return texts.join(wanted, "id", "left_semi").mapInArrow(run, "id long, shingles binary").dropDuplicates(["id"])
+    return texts.join(wanted, "id", "left_semi").mapInArrow(run, "id long, shingles binary")
 
 
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
