@@ -41,7 +41,7 @@ def scratch_partitions(spark: SparkSession, size: int, each: int) -> int:
     return max(2 * spark.sparkContext.defaultParallelism, -(-size // each))
 
 
-class _Forest:
+class Forest:
     """Union-find whose roots are the smallest members."""
 
     def __init__(self) -> None:
@@ -66,7 +66,7 @@ class _Forest:
 
 def forest_edges(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The same connections as edges from each node to its smallest peer."""
-    forest = _Forest()
+    forest = Forest()
     for x, y in zip(a.tolist(), b.tolist(), strict=True):
         forest.join(x, y)
     nodes = np.fromiter(forest.up, np.int64, len(forest.up))

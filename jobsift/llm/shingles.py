@@ -14,9 +14,9 @@ for the order come from a counting sketch over all texts; they only steer the
 cost, never the result.
 
 Groups of copies can be very large, so lists are not expanded into all pairs.
-Copies of one set are held by one text; each list is first checked against one
-of its members, and only members that are still in different groups afterwards
-are compared with each other.
+Copies of one set are held by one text; then just enough pairs are checked to
+hold each list together, and only members that are still in different groups
+afterwards are compared with each other.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.llm.buckets import Packer, unpack
-from jobsift.llm.shared import connected_components, id_or_null, key, scratch_partitions, stage, table
+from jobsift.llm.shared import Forest, connected_components, id_or_null, key, scratch_partitions, stage, table
 from jobsift.llm.words import mix, row_slices, sequence_hashes, split_words, text_buffers
 
 SLICE_BYTES = 4 << 20
@@ -43,8 +43,8 @@ LIST_COST = 8  # of listing and checking a shingle, against one enumerated subse
 POSTINGS_EACH = 1 << 20
 MOST_SENT = 2_000_000
 
-POSTING = {"hash": "uint64", "doc": "int64", "size": "int32", "tag": "int16"}
-MEMBER = {"hash": "uint64", "doc": "int64", "size": "int32", "part": "int64"}
+POSTING = {"hash": "uint64", "doc": "int64", "size": "int32", "rest": "int32", "tag": "int16"}
+MEMBER = {"hash": "uint64", "doc": "int64", "size": "int32", "rest": "int32", "part": "int64"}
 PAIR = {"a": "int64", "b": "int64"}
 
 
@@ -176,18 +176,19 @@ def _postings(rule: Similarity, most: int, order, groups: int) -> Callable:
                     continue
                 if n <= most:
                     keys = np.array(list(subsets(found)), np.uint64).reshape(-1, 2)
-                    held.append((row, n, mix(keys[:, 0]), keys[:, 1].astype(np.int16)))
+                    held.append((row, n, mix(keys[:, 0]), np.zeros(len(keys)), keys[:, 1].astype(np.int16)))
                 if n > most or _meets_large(n, most, rule):
                     rank = (counts[_cell(found)] << np.uint64(36)) | (mix(found) >> np.uint64(28))
                     take = rule.listed(n)
-                    first = found[np.argpartition(rank, take - 1)[:take]] if take < n else found
-                    held.append((row, n, first, np.zeros(len(first), np.int16)))
+                    first = np.sort(np.argpartition(rank, take - 1)[:take])
+                    first = first[np.argsort(rank[first], kind="stable")]
+                    held.append((row, n, found[first], n - np.arange(take), np.zeros(take, np.int16)))
             if held:
                 lengths = [len(h[2]) for h in held]
                 hashes = np.concatenate([h[2] for h in held])
                 doc = np.repeat(ids[[h[0] for h in held]], lengths)
                 size = np.repeat([h[1] for h in held], lengths)
-                yield from out.add(hashes % np.uint64(groups), hashes, doc, size, np.concatenate([h[3] for h in held]))
+                yield from out.add(hashes % np.uint64(groups), hashes, doc, size, *(np.concatenate([h[i] for h in held]) for i in (3, 4)))
         yield from out.rest()
 
     return run
@@ -202,18 +203,20 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _read_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Members of lists with two texts or more (hash, doc, size), and links
-    proved by equal subsets (a, b)."""
-    h, doc, size, tag = unpack(batches, POSTING)
+    """Members of lists with two texts or more (hash, doc, size, rest), and
+    links proved by equal subsets (a, b).  ``rest`` is how many shingles of the
+    set do not come before the list's own in the common order."""
+    h, doc, size, rest, tag = unpack(batches, POSTING)
     order = np.lexsort((doc, h, tag))
-    h, doc, size, tag = h[order], doc[order], size[order], tag[order]
+    h, doc, size, rest, tag = (x[order] for x in (h, doc, size, rest, tag))
     split = int(np.searchsorted(tag, 1))
     begin, end = _runs(h[:split])
     shared = np.repeat(end - begin > 1, end - begin)
     n = int(shared.sum())
     none = pa.nulls(n, pa.int64())
     yield pa.record_batch([pa.array(h[:split][shared].view(np.int64)), pa.array(doc[:split][shared]),
-                           pa.array(size[:split][shared].astype(np.int64)), none, none], schema=_LISTED)
+                           pa.array(size[:split][shared].astype(np.int64)), pa.array(rest[:split][shared].astype(np.int64)), none, none],
+                          schema=_LISTED)
     a, b = [], []
     for i, j in zip(*(x + split for x in _runs(h[split:])), strict=True):
         if j - i < 2:
@@ -229,44 +232,49 @@ def _read_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = np.concatenate(a), np.concatenate(b)
         a, b = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)])[:, a != b], axis=1)
         none = pa.nulls(len(a), pa.int64())
-        yield pa.record_batch([none, none, none, pa.array(a), pa.array(b)], schema=_LISTED)
+        yield pa.record_batch([none, none, none, none, pa.array(a), pa.array(b)], schema=_LISTED)
 
 
-_LISTED = pa.schema([(c, pa.int64()) for c in ("hash", "doc", "size", "a", "b")])
+_LISTED = pa.schema([(c, pa.int64()) for c in ("hash", "doc", "size", "rest", "a", "b")])
 
 
 def _candidate_pairs(lists: DataFrame, rule: Similarity, groups: int, rest: bool) -> DataFrame:
     """Distinct pairs of list members that may link.
 
-    Without ``rest``: each member with the first of its list.  With it: all
-    other pairs whose members are in different parts (column part)."""
+    Without ``rest``: as many members with the first of their list as it takes
+    to hold the lists of a bucket together.  With it: all pairs whose members
+    are in different parts (column part)."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = Packer(MEMBER)
         for batch in batches:
-            h, doc, size, part = (batch[c].to_numpy() for c in MEMBER)
-            yield from out.add(h.view(np.uint64) % np.uint64(groups), h.view(np.uint64), doc, size, part)
+            h, *others = (batch[c].to_numpy() for c in MEMBER)
+            yield from out.add(h.view(np.uint64) % np.uint64(groups), h.view(np.uint64), *others)
         yield from out.rest()
 
-    def fits(size: np.ndarray, other: np.ndarray) -> np.ndarray:
-        return 100 * np.minimum(size, other) >= rule.percent * np.maximum(size, other)
+    def fits(size: np.ndarray, left: np.ndarray, other: np.ndarray, other_left: np.ndarray) -> np.ndarray:
+        # in the list of the first shingle that linked sets share, all they share is still to come
+        return np.minimum(left, other_left) >= rule.overlap(size, other)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        h, doc, size, part = unpack(batches, MEMBER)
+        h, doc, size, left, part = unpack(batches, MEMBER)
         order = np.lexsort((doc, h))
-        h, doc, size, part = h[order], doc[order], size[order].astype(np.int64), part[order]
+        h, doc, size, left, part = h[order], doc[order], size[order].astype(np.int64), left[order], part[order]
         begin, end = _runs(h)
         out = Packer(PAIR)
         if not rest:
             first = np.repeat(begin, end - begin)
-            take = fits(size[first], size) & (doc[first] != doc)
+            take = fits(size[first], left[first], size, left) & (doc[first] != doc)
             a, b = np.unique(np.stack([doc[first][take], doc[take]]), axis=1)
+            forest = Forest()
+            new = np.fromiter((forest.join(x, y) for x, y in zip(a.tolist(), b.tolist(), strict=True)), bool, len(a))
+            a, b = a[new], b[new]
             yield from out.add((a ^ b) % groups, a, b)
         else:
             apart = np.maximum.reduceat(part, begin) != np.minimum.reduceat(part, begin) if len(begin) else np.zeros(0, bool)
             for i, j in zip(begin[apart], end[apart], strict=True):
-                for k in range(i + 1, j - 1):
-                    take = k + 1 + np.flatnonzero((part[k + 1 : j] != part[k]) & fits(size[k + 1 : j], size[k]))
+                for k in range(i, j - 1):
+                    take = k + 1 + np.flatnonzero((part[k + 1 : j] != part[k]) & fits(size[k + 1 : j], left[k + 1 : j], size[k], left[k]))
                     yield from out.add((doc[take] ^ doc[k]) % groups, np.full(len(take), doc[k]), doc[take])
         yield from out.rest()
 
@@ -334,7 +342,7 @@ def near_copy_groups(
 
     listed = stage(
         texts.mapInArrow(_postings(rule, most, order, groups), Packer.schema(POSTING))
-        .groupBy("bucket").applyInArrow(_read_lists, "hash long, doc long, size long, a long, b long"),
+        .groupBy("bucket").applyInArrow(_read_lists, "hash long, doc long, size long, rest long, a long, b long"),
         "shingle-lists",
     )
     lists = listed.where("hash is not null")
@@ -347,7 +355,7 @@ def near_copy_groups(
 
     parts = connected_components(links)
     placed = lists.join(parts, lists["doc"] == parts["node"], "left").select(
-        "hash", "doc", "size", F.coalesce("component", "doc").alias("part")
+        "hash", "doc", "size", "rest", F.coalesce("component", "doc").alias("part")
     )
     more = stage(_candidate_pairs(placed, rule, groups, rest=True), "pairs")
     if not more.isEmpty():
