@@ -58,6 +58,15 @@ def _terms_array(terms: Iterable[str]) -> Column:
     return F.array(*[F.lit(t) for t in terms])
 
 
+def _bound(text: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of the text, with the text worked out once.
+
+    A text expression inside a per-term lambda would be evaluated again for
+    every term; as the element of a one-item array it is a plain variable.
+    """
+    return F.element_at(F.transform(F.array(text), use), 1)
+
+
 def count_terms(text: Column, terms: Iterable[str]) -> Column:
     """How many listed terms occur in ``text`` as substrings, each at most once.
 
@@ -69,7 +78,7 @@ def count_terms(text: Column, terms: Iterable[str]) -> Column:
     terms = list(terms)
     if not terms:
         return F.lit(0)
-    return F.size(F.filter(_terms_array(terms), lambda t: text.contains(t))).cast("int")
+    return _bound(text, lambda v: F.size(F.filter(_terms_array(terms), lambda t: v.contains(t))).cast("int"))
 
 
 def has_any(text: Column, terms: Iterable[str]) -> Column:
@@ -77,7 +86,7 @@ def has_any(text: Column, terms: Iterable[str]) -> Column:
     terms = list(terms)
     if not terms:
         return F.lit(False)
-    return F.exists(_terms_array(terms), lambda t: text.contains(t))
+    return _bound(text, lambda v: F.exists(_terms_array(terms), lambda t: v.contains(t)))
 
 
 def strip_ws(c: str | Column) -> Column:
@@ -133,16 +142,3 @@ def tokens(text: Column, stop_words: Sequence[str]) -> Column:
     if stops is None:
         return raw
     return F.filter(raw, lambda t: ~F.array_contains(stops, t))
-
-
-def unigrams_and_bigrams(toks: Column) -> Column:
-    """Tokens followed by each adjacent pair joined by one space.
-
-    The pairs zip the token list with itself shifted by one, so the token
-    expression is evaluated a fixed number of times per row.
-    """
-    n = F.greatest(F.size(toks) - 1, F.lit(0))
-    pairs = F.zip_with(
-        F.slice(toks, 1, n), F.slice(toks, 2, n), lambda a, b: F.concat(a, F.lit(" "), b)
-    )
-    return F.concat(toks, pairs)

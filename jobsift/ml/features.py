@@ -10,7 +10,6 @@ document, by one Arrow-batched UDF.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from typing import Sequence
 
@@ -30,7 +29,6 @@ from jobsift.functions.text import (
     text_md5,
     tokens,
 )
-from jobsift.operators.joins import sized_broadcast
 
 TRAINING_TEXT_COLUMNS = ("title_for_agent", "description_for_agent")
 REQUEST_TEXT_COLUMNS = ("title", "description")
@@ -142,7 +140,8 @@ def tfidf_long(doc_terms: DataFrame, vocabulary: DataFrame, keys: Sequence[str],
     """Sublinear, L2-normalised TF-IDF weights in long form:
     ``(keys..., term, index, weight)``; terms outside the vocabulary are
     ignored and a document without vocabulary terms has no rows."""
-    vocab = sized_broadcast(vocabulary.select("term", "idf", "index"), max_features)
+    # the vocabulary has at most max_features terms, so it can go to every task
+    vocab = F.broadcast(vocabulary.select("term", "idf", "index").limit(max_features))
     raw = doc_terms.join(vocab, "term").withColumn(
         "_w", (F.lit(1.0) + F.log(F.col("count").cast("double"))) * F.col("idf")
     )
@@ -224,7 +223,3 @@ def weight_column(label: Column, weights: dict[str, float]) -> Column:
     for cls, w in weights.items():
         expr = F.when(label == cls, F.lit(w)) if expr is None else expr.when(label == cls, F.lit(w))
     return expr.otherwise(F.lit(0.0)) if expr is not None else F.lit(0.0)
-
-
-def idf_value(n: float, df: float) -> float:
-    return math.log((1.0 + n) / (1.0 + df)) + 1.0

@@ -53,7 +53,7 @@ REJECT_MESSAGE = (
 class TrainParams:
     """Optimiser settings and the classifier family."""
 
-    max_iter: int = 100
+    max_iter: int = 3000
     tol: float = 1e-4
     kind: str = "logistic"
     num_trees: int = 100
@@ -114,7 +114,10 @@ def fit(train: DataFrame, classes: Sequence[str], params: TrainParams, counts: d
     weights = class_weight_map(counts)
     data = train.withColumns({"label_idx": _class_index(classes), "w": weight_column(F.col("label"), weights)})
     reg = 1.0 / float(sum(counts.values()))
-    return _estimator(params, reg).fit(data)
+    model = _estimator(params, reg).fit(data)
+    if params.kind == "logistic" and model.summary.totalIterations >= params.max_iter:
+        raise RuntimeError(f"the classifier did not converge in {params.max_iter} iterations")
+    return model
 
 
 def predict_with(model, data: DataFrame, classes: Sequence[str], pred_col: str = "prediction_label", prob_col: str = "probabilities") -> DataFrame:

@@ -33,4 +33,4 @@ def count_distinct_rows(df: DataFrame) -> Column:
 
 def distinct_with_null(c: str) -> Column:
     """Number of distinct values of column ``c``, null counted as one value."""
-    return F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("long"))
+    return F.count_distinct(F.col(c)) + F.coalesce(F.max(F.col(c).isNull().cast("long")), F.lit(0))

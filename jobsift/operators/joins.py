@@ -17,8 +17,3 @@ def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
-
-
-def null_safe_on(left: DataFrame, right: DataFrame, cols) -> list:
-    """Join conditions that treat null as equal to null on ``cols``."""
-    return [left[c].eqNullSafe(right[c]) for c in cols]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions import lexicons as lx
 from jobsift.functions.text import as_text, has_any, padded, strip_ws
+from jobsift.operators.audit import distinct_with_null
 
 LABEL_ALIASES = ("agent_loop_final_label", "agent_qc_final_label", "final_label", "qc_final_label")
 INTENSITY_ALIASES = (
@@ -22,6 +23,7 @@ REASON_ALIASES = (
     "qc_decision_reason", "agent_qc_notes", "agent_loop_notes", "qc_notes", "agent_qc_final_notes",
 )
 
+PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 BUSINESS_NOTE = "Rule correction: business, admin or operations title without strong Core evidence."
 EXCLUDE_NOTE = "Rule correction: patient-care, service or technician title without strong Core evidence."
 
@@ -46,11 +48,6 @@ def merge_batches(batches: DataFrame, key: str = "job_id") -> DataFrame:
     return keep_last(batches, key, ["source_batch_file", "row_in_file"])
 
 
-def distinct_with_null(c: str) -> Column:
-    """Number of distinct values of ``c`` with null counted as one value."""
-    return F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("long"))
-
-
 def duplicate_audit(batches: DataFrame) -> DataFrame:
     """One row: all rows, surplus rows per job id and per agent row id (null
     as one value), and the row count after keeping the last label per job."""
@@ -208,7 +205,8 @@ def integration_level(label: Column, intensity: Column) -> Column:
     intensity ('' or non-numeric reads as 0): None for Exclude and
     Company-context only; Adjacent Low up to 1, else Moderate; Core
     Moderate up to 1, else High; null for any other label."""
-    level = F.coalesce(strip_ws(intensity).try_cast("double"), F.lit(0.0))
+    number = strip_ws(intensity)
+    level = F.when(number.rlike(PLAIN_NUMBER), number.try_cast("double")).otherwise(F.lit(0.0))
     return (
         F.when(label.isin("Exclude", "Company-context only"), F.lit("None"))
         .when(label == "Adjacent", F.when(level <= 1, F.lit("Low")).otherwise(F.lit("Moderate")))

@@ -80,7 +80,6 @@ def crosstab_long(
     row_alias: str,
     col_alias: str,
     margin_label: str = "All",
-    max_columns: int = 10_000,
 ) -> DataFrame:
     """Zero-filled cross-tabulation in long form, with margins.
 
@@ -89,49 +88,25 @@ def crosstab_long(
     (row value, 'All') row totals, ('All', column value) column totals and
     ('All', 'All') the row count.
 
-    The zero-filled grid comes from a pivot on the column variable, whose
-    distinct values Spark bounds by ``max_columns``; the row variable may
-    have any number of values.  A data value equal to ``margin_label`` would
-    be indistinguishable from a margin; pass another label for such data.
+    Pairs are counted once; cells and margins come from those counts.  Without
+    rows only ('All', 'All') is returned, with 0.  A data value equal to
+    ``margin_label`` would be indistinguishable from a margin; pass another
+    label for such data.
     """
-    base = df.select(_c(row).alias(row_alias), _c(col).alias(col_alias))
-    values = [
-        r[0]
-        for r in base.select(col_alias).distinct().limit(max_columns + 1).collect()
-    ]
-    if len(values) > max_columns:
-        raise ValueError(f"{col_alias} has more than {max_columns} distinct values")
-    values = sorted(values, key=lambda v: (v is not None, v))
-    if not values:
-        schema = f"`{row_alias}` STRING, `{col_alias}` STRING, count BIGINT"
-        return df.sparkSession.createDataFrame([], schema)
-    # Pivot columns are named by value; values may differ only in case, so
-    # they are renamed by position before use.
-    names = [f"_v{i}" for i in range(len(values))]
-    grid = base.groupBy(row_alias).pivot(col_alias, values).agg(F.count(F.lit(1))).toDF(row_alias, *names)
-    stack = ", ".join(
-        f"{_sql_literal(v)}, coalesce(`{n}`, 0L)" for v, n in zip(values, names)
-    )
-    cells = grid.selectExpr(
-        f"`{row_alias}`", f"stack({len(values)}, {stack}) as (`{col_alias}`, count)"
-    )
-    margins = (
-        base.cube(row_alias, col_alias)
-        .agg(F.count(F.lit(1)).alias("count"), F.grouping_id().alias("_g"))
-        .where("_g <> 0")
-        .select(
-            F.when(F.col("_g") >= 2, F.lit(margin_label)).otherwise(F.col(row_alias)).alias(row_alias),
-            F.when(F.col("_g").isin(1, 3), F.lit(margin_label)).otherwise(F.col(col_alias)).alias(col_alias),
-            "count",
-        )
-    )
-    return cells.unionByName(margins)
-
+    base = df.select(_c(row).cast("string").alias(row_alias), _c(col).cast("string").alias(col_alias))
+    counts = base.groupBy(row_alias, col_alias).agg(F.count(F.lit(1)).alias("count"))
+    values = counts.select(F.collect_set(F.struct(col_alias))).scalar()
+    grid = counts.select(row_alias).distinct().select(row_alias, F.explode(values).alias("_v")).select(row_alias, f"_v.{col_alias}")
+    pairs = counts.select(F.col(row_alias).alias("_r"), F.col(col_alias).alias("_c"), "count")
+    cells = grid.join(
+        pairs, F.col(row_alias).eqNullSafe(F.col("_r")) & F.col(col_alias).eqNullSafe(F.col("_c")), "left"
+    ).select(row_alias, col_alias, F.coalesce("count", F.lit(0)).alias("count"))
+    every = F.lit(margin_label)
+    by_row = counts.groupBy(row_alias).agg(F.sum("count").alias("count")).select(row_alias, every.alias(col_alias), "count")
+    by_col = counts.groupBy(col_alias).agg(F.sum("count").alias("count")).select(every.alias(row_alias), col_alias, "count")
+    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("count")).select(every.alias(row_alias), every.alias(col_alias), "count")
+    return cells.unionByName(by_row).unionByName(by_col).unionByName(total)
 
-def _sql_literal(v) -> str:
-    if v is None:
-        return "CAST(NULL AS STRING)"
-    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def subset_shares(

@@ -162,8 +162,17 @@ def approx_term_document_frequency(spark: SparkSession, root: str, eps: float =
 _CACHE: dict[tuple, models.CvResult] = {}
 
 
+def _input_version(spark: SparkSession, root: str) -> tuple:
+    """Changes whenever a file of the review table is added, removed or rewritten."""
+    files = read_table(spark, root, "agent_reviews").select("_metadata.*").select(
+        "file_path", "file_size", "file_modification_time"
+    ).distinct()
+    return tuple(files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
+
+
 def _cached(spark: SparkSession, root: str, kind: str) -> models.CvResult:
-    key = (spark.sparkContext.applicationId, os.path.abspath(root) if "://" not in root else root, kind)
+    folder = os.path.abspath(root) if "://" not in root else root
+    key = (spark.sparkContext.applicationId, folder, _input_version(spark, root), kind)
     if key not in _CACHE:
         if kind == "relevance":
             result = models.train_with_cv(relevance_rows(spark, root), lx.RELEVANCE_LABELS, TRAIN_PARAMS)
