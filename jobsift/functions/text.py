@@ -8,7 +8,7 @@ row.
 from __future__ import annotations
 
 from importlib import resources
-from typing import Iterable, Sequence
+from typing import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -47,13 +47,16 @@ class VocabularyParams:
         return english_stop_words() if self.stop_words is None else self.stop_words
 
 
-def training_rows(cleaned: DataFrame, labels: Sequence[str] = lx.RELEVANCE_LABELS) -> DataFrame:
+def training_rows(
+    cleaned: DataFrame, labels: Sequence[str] = lx.RELEVANCE_LABELS, under_review: bool = False
+) -> DataFrame:
     """Cleaned rows usable for training: the stripped clean label is one of
     ``labels`` and no human review is pending (flag null or one of the
-    no-review values after lower-casing and stripping).  Repeats stay."""
+    no-review values after lower-casing and stripping), unless rows
+    ``under_review`` count as well.  Repeats stay."""
     label = strip_ws(F.col("agent_loop_clean_label"))
     keep = label.isin(list(labels))
-    if "agent_loop_needs_human_review" in cleaned.columns:
+    if not under_review and "agent_loop_needs_human_review" in cleaned.columns:
         flag = F.col("agent_loop_needs_human_review")
         keep = keep & (flag.isNull() | F.lower(strip_ws(flag)).isin(list(lx.NO_REVIEW_FLAGS)))
     return cleaned.where(keep).select(
@@ -119,9 +122,8 @@ def fit_vocabulary(rows: DataFrame, params: VocabularyParams = VocabularyParams(
     texts = rows.groupBy("text_md5").agg(
         F.first("model_text").alias("model_text"), F.count(F.lit(1)).alias("_m")
     )
-    counts = document_terms(texts.select("text_md5", "model_text"), ["text_md5"], params.stops())
-    weighted = counts.join(texts.select("text_md5", "_m"), "text_md5")
-    stats = weighted.groupBy("term").agg(
+    counts = document_terms(texts, ["text_md5", "_m"], params.stops())
+    stats = counts.groupBy("term").agg(
         F.sum("_m").alias("df"), F.sum(F.col("_m") * F.col("count")).alias("total")
     )
     n = rows.select(F.count(F.lit(1)).cast("double")).scalar()

@@ -14,6 +14,7 @@ import json
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Sequence
 
 import numpy as np
@@ -36,6 +37,7 @@ from jobsift.ml import evaluation
 from jobsift.ml.features import (
     VocabularyParams,
     class_weight_map,
+    document_terms,
     fit_vocabulary,
     structured_features,
     text_vectors,
@@ -87,12 +89,12 @@ def feature_table(rows: DataFrame, vocabulary: DataFrame, size: int, params: Voc
     TF-IDF, followed by the six unscaled keyword counts when ``structured``."""
     vec = text_vectors(rows, vocabulary, size, params)
     if not structured:
-        return vec.withColumn("features", F.col("tfidf"))
+        return vec.withColumnRenamed("tfidf", "features")
     vec = vec.withColumns(structured_features(F.col("model_text")))
     assembler = VectorAssembler(
         inputCols=["tfidf", *lx.STRUCTURED_FEATURE_NAMES], outputCol="features", handleInvalid="error"
     )
-    return assembler.transform(vec)
+    return assembler.transform(vec).drop("tfidf", *lx.STRUCTURED_FEATURE_NAMES)
 
 
 def _estimator(params: TrainParams, reg: float):
@@ -136,7 +138,7 @@ def predict_with(model, data: DataFrame, classes: Sequence[str], pred_col: str =
 class CvResult:
     oof: DataFrame | None
     folds: int
-    final: Bundle
+    final: Bundle | None
     counts: dict[str, int]
 
 
@@ -152,67 +154,66 @@ def train_with_cv(
 
     ``rows`` has job_id, the text columns and ``label``.  The vocabulary and
     idf are fit once on all rows (``refit_per_fold`` fits them on each
-    training split instead).  ``oof`` has one row per input row with
-    ``fold`` and ``predicted_label``; it is None when the smallest class is
-    too small for two folds.
+    training split instead, and fits no final model).  ``oof`` has one row per
+    input row with ``fold``, ``predicted_label`` and ``label_probability``, the
+    probability given to the row's own label; it is None when the smallest
+    class is too small for two folds.
     """
     spark = rows.sparkSession
     texts = with_model_text(rows, text_columns)
     counts = evaluation.class_counts(texts)
     classes = sorted(counts)
     k = evaluation.fold_count(counts, params.folds)
-    vocab = fit_vocabulary(texts, params.vocabulary).persist(StorageLevel.MEMORY_AND_DISK)
-    size = vocab.count()
     # Size the cached training table to its row count: each optimiser
     # iteration is one job over its partitions, so many near-empty
     # partitions only add scheduling overhead.
     parts = max(1, math.ceil(sum(counts.values()) / params.rows_per_partition))
-    data = (
-        feature_table(texts, vocab, size, params.vocabulary, structured)
-        .coalesce(parts)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    oof = None
-    jobs = {}
     if k >= 2:
         checkpoint_root(spark)
-        with_fold = (
-            evaluation.stratified_folds(data, k, counts).coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
+        texts = evaluation.stratified_folds(texts, k, counts)
+    if refit_per_fold:
+        data = texts
+    else:
+        vocab = fit_vocabulary(texts, params.vocabulary).persist(StorageLevel.MEMORY_AND_DISK)
+        size = vocab.count()
+        data = feature_table(texts, vocab, size, params.vocabulary, structured).drop("model_text")
+    data = data.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fold_job(i: int) -> DataFrame:
+        train, test = data.where(F.col("fold") != i), data.where(F.col("fold") == i)
+        if refit_per_fold:
+            fold_vocab = fit_vocabulary(train, params.vocabulary).persist(StorageLevel.MEMORY_AND_DISK)
+            fold_size = fold_vocab.count()
+            train, test = (
+                feature_table(part, fold_vocab, fold_size, params.vocabulary, structured).coalesce(parts)
+                for part in (train, test)
+            )
+        model = fit(train, classes, params, evaluation.class_counts(train))
+        pred = predict_with(model, test, classes, "predicted_label", "_p").withColumn(
+            "label_probability", F.element_at("_p", F.col("label"))
         )
-        base = ["job_id", *text_columns, "label", "model_text", "text_md5", "fold"]
-
-        def fold_job(i: int) -> DataFrame:
-            train = with_fold.where(F.col("fold") != i)
-            test = with_fold.where(F.col("fold") == i)
-            if refit_per_fold:
-                fold_vocab = fit_vocabulary(train, params.vocabulary).persist(StorageLevel.MEMORY_AND_DISK)
-                fold_size = fold_vocab.count()
-                train = feature_table(train.select(*base), fold_vocab, fold_size, params.vocabulary, structured).coalesce(parts)
-                test = feature_table(test.select(*base), fold_vocab, fold_size, params.vocabulary, structured).coalesce(parts)
-            model = fit(train, classes, params, evaluation.class_counts(train))
-            pred = predict_with(model, test, classes, "predicted_label", "_p").drop("_p")
-            # Materialise this fold's predictions in the shared checkpoint
-            # folder while the other folds are still fitting, so the cached
-            # training tables can be released afterwards.
-            return pred.select("job_id", *text_columns, "label", "fold", "predicted_label").checkpoint(eager=True)
-
-        jobs = {i: (fold_job, i) for i in range(1, k + 1)}
-    jobs["final"] = (lambda _: fit(data, classes, params, counts), None)
+        # Materialise this fold's predictions in the shared checkpoint folder
+        # while the other folds are still fitting, so the cached training
+        # tables can be released afterwards.
+        done = pred.select(
+            "job_id", *text_columns, "label", "fold", "predicted_label", "label_probability"
+        ).checkpoint(eager=True)
+        if refit_per_fold:
+            fold_vocab.unpersist()
+        return done
+
     # The fold models and the final model are independent fits; run them as
     # concurrent Spark jobs, as cross-validation with parallelism does.
-    with ThreadPoolExecutor(max_workers=min(len(jobs), params.parallelism)) as pool:
-        futures = {name: pool.submit(fn, arg) for name, (fn, arg) in jobs.items()}
-        results = {name: f.result() for name, f in futures.items()}
-    final_model = results.pop("final")
-    if results:
-        pieces = [results[i] for i in sorted(results)]
-        oof = pieces[0]
-        for piece in pieces[1:]:
-            oof = oof.unionByName(piece)
-    if k >= 2:
-        with_fold.unpersist()
+    with ThreadPoolExecutor(max_workers=params.parallelism) as pool:
+        folds = [pool.submit(fold_job, i) for i in range(1, k + 1)] if k >= 2 else []
+        last = None if refit_per_fold else pool.submit(fit, data, classes, params, counts)
+        pieces = [f.result() for f in folds]
+        model = last and last.result()
     data.unpersist()
-    final = Bundle(vocab, final_model, classes, list(text_columns), list(lx.STRUCTURED_FEATURE_NAMES) if structured else None, size, params.kind)
+    oof = reduce(DataFrame.unionByName, pieces) if pieces else None
+    final = None if refit_per_fold else Bundle(
+        vocab, model, classes, list(text_columns), list(lx.STRUCTURED_FEATURE_NAMES) if structured else None, size, params.kind
+    )
     return CvResult(oof, k, final, counts)
 
 
@@ -286,22 +287,78 @@ def load_bundle(spark: SparkSession, path: str, expect_structured: Sequence[str]
 # Scoring
 
 
-def score(bundle: Bundle, rows: DataFrame, params: VocabularyParams = VocabularyParams()) -> DataFrame:
-    """Add ``prediction_label`` and ``probabilities`` to rows that carry
-    ``model_text`` and ``text_md5``; terms unseen in training are ignored."""
-    feats = feature_table(rows, bundle.vocabulary, bundle.vocab_size, params, bundle.structured is not None)
-    cols = rows.columns
-    return predict_with(bundle.model, feats, bundle.classes).select(*cols, "prediction_label", "probabilities")
+def _term_weights(bundles: dict[int, Bundle]) -> DataFrame:
+    """(term, _idf<i>, _coef<i>) of every vocabulary term: the idf and the
+    coefficient per class in each of the logistic ``bundles``."""
+    table = None
+    for i, b in bundles.items():
+        coef = b.model.coefficientMatrix.toArray()[:, : b.vocab_size]
+        frame = pd.DataFrame({"index": np.arange(b.vocab_size, dtype=np.int32), f"_coef{i}": list(coef.T)})
+        weights = b.vocabulary.sparkSession.createDataFrame(frame, f"index INT, _coef{i} ARRAY<DOUBLE>")
+        part = b.vocabulary.select("index", "term", F.col("idf").alias(f"_idf{i}")).join(F.broadcast(weights), "index")
+        table = part.drop("index") if table is None else table.join(part.drop("index"), "term", "full")
+    return table
+
+
+def _logistic_scores(texts: DataFrame, bundles: dict[int, Bundle], params: VocabularyParams) -> DataFrame:
+    """Scores of logistic ``bundles`` without vectors: a class's margin is a
+    sum over the text's terms, so one aggregation serves all bundles."""
+    # at most max_features terms per bundle, so the weights can go to every task
+    known = document_terms(texts, ["text_md5"], params.stops()).join(F.broadcast(_term_weights(bundles)), "term")
+    sums = []
+    for i, b in bundles.items():
+        w = (F.lit(1.0) + F.log(F.col("count").cast("double"))) * F.col(f"_idf{i}")
+        sums.append(F.sqrt(F.sum(w * w)).alias(f"_norm{i}"))
+        sums += [F.sum(w * F.col(f"_coef{i}")[c]).alias(f"_dot{i}_{c}") for c in range(len(b.classes))]
+    out = texts.join(known.groupBy("text_md5").agg(*sums), "text_md5", "left")
+    if any(b.structured for b in bundles.values()):
+        out = out.withColumns(structured_features(F.col("model_text")))
+    for i, b in bundles.items():
+        coef, start = b.model.coefficientMatrix.toArray(), b.model.interceptVector.toArray()
+        if len(b.classes) == 1:  # the only class has an infinite intercept
+            start = np.zeros(1)
+        margins = []
+        for c in range(len(b.classes)):
+            margin = F.lit(float(start[c])) + F.coalesce(F.col(f"_dot{i}_{c}") / F.col(f"_norm{i}"), F.lit(0.0))
+            for j, name in enumerate(b.structured or []):
+                margin = margin + F.col(name) * F.lit(float(coef[c, b.vocab_size + j]))
+            margins.append(margin)
+        names = F.array(*[F.lit(c) for c in b.classes])
+        top = F.array_max("_margins")
+        out = (
+            out.withColumn("_margins", F.array(*margins))
+            .withColumn("_odds", F.transform("_margins", lambda m: F.exp(m - top)))
+            .withColumn("_total", F.aggregate("_odds", F.lit(0.0), lambda a, o: a + o))
+            .withColumn(f"label_{i}", F.element_at(names, F.array_position("_margins", top).cast("int")))
+            .withColumn(f"probabilities_{i}", F.map_from_arrays(names, F.transform("_odds", lambda o: o / F.col("_total"))))
+        )
+    return out
+
+
+def score_texts(texts: DataFrame, *bundles: Bundle, params: VocabularyParams = VocabularyParams()) -> DataFrame:
+    """Score distinct texts (``text_md5``, ``model_text``) with each bundle:
+    (text_md5, label_0, probabilities_0, label_1, ...).  Terms unseen in
+    training are ignored."""
+    logistic = {i: b for i, b in enumerate(bundles) if b.kind == "logistic"}
+    out = _logistic_scores(texts, logistic, params) if logistic else texts
+    for i, b in enumerate(bundles):
+        if i not in logistic:
+            vectors = feature_table(out, b.vocabulary, b.vocab_size, params, b.structured is not None)
+            out = predict_with(b.model, vectors, b.classes, f"label_{i}", f"probabilities_{i}").drop("features")
+    return out.select("text_md5", *[f"{c}_{i}" for i in range(len(bundles)) for c in ("label", "probabilities")])
+
+
+def _keyed_texts(requests: DataFrame, keys: list[str], text_columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    texts = with_model_text(requests.select(*keys, *text_columns), text_columns)
+    return texts.select(*keys, "text_md5"), texts.select("text_md5", "model_text").dropDuplicates(["text_md5"])
 
 
-def predict_texts(bundle: Bundle, requests: DataFrame, key: str, text_columns=("title", "description")) -> DataFrame:
-    """Score request rows: (key, prediction, probabilities).  Each distinct
+def predict_texts(bundle: Bundle, requests: DataFrame, *keys: str, text_columns=("title", "description")) -> DataFrame:
+    """Score request rows: (keys, prediction, probabilities).  Each distinct
     text is scored once, so equal texts give equal rows."""
-    texts = with_model_text(requests.select(key, *text_columns), text_columns)
-    distinct = texts.select("text_md5", "model_text").dropDuplicates(["text_md5"])
-    scored = score(bundle, distinct)
-    return texts.select(key, "text_md5").join(scored, "text_md5").select(
-        key, F.col("prediction_label").alias("prediction"), "probabilities"
+    rows, texts = _keyed_texts(requests, list(keys), text_columns)
+    return rows.join(score_texts(texts, bundle), "text_md5").select(
+        *keys, F.col("label_0").alias("prediction"), F.col("probabilities_0").alias("probabilities")
     )
 
 
@@ -316,26 +373,16 @@ def gated_predict(
     """Two-stage scoring.  Stage 1 gives every row a relevance label and
     probabilities; rows labeled with a ``reject`` class get ``relevant``
     false, a message and null stage-2 fields, and only the other rows
-    (Company-context only included) are scored by the integration model."""
-    texts = with_model_text(requests.select(key, *text_columns), text_columns)
-    distinct = texts.select("text_md5", "model_text").dropDuplicates(["text_md5"])
-    stage1 = score(relevance, distinct).withColumnsRenamed(
-        {"prediction_label": "relevance_prediction", "probabilities": "relevance_probabilities"}
-    )
-    rejected_flag = F.col("relevance_prediction").isin(list(reject))
-    accepted = score(integration, stage1.where(~rejected_flag)).select(
-        "text_md5", "relevance_prediction", "relevance_probabilities",
-        F.lit(True).alias("relevant"), F.lit(None).cast("string").alias("message"),
-        F.col("prediction_label").alias("prediction"), "probabilities",
-    )
-    rejected = stage1.where(rejected_flag).select(
-        "text_md5", "relevance_prediction", "relevance_probabilities",
-        F.lit(False).alias("relevant"),
-        F.format_string(REJECT_MESSAGE.replace("{label}", "%s"), F.col("relevance_prediction")).alias("message"),
-        F.lit(None).cast("string").alias("prediction"),
-        F.lit(None).cast("map<string,double>").alias("probabilities"),
-    )
-    per_text = accepted.unionByName(rejected)
-    return texts.select(key, "text_md5").join(per_text, "text_md5").select(
-        key, "relevant", "relevance_prediction", "relevance_probabilities", "message", "prediction", "probabilities"
+    (Company-context only included) get the integration model's result.
+    Both models are worked out in the same pass over the terms."""
+    rows, texts = _keyed_texts(requests, [key], text_columns)
+    relevant = ~F.col("label_0").isin(list(reject))
+    return rows.join(score_texts(texts, relevance, integration), "text_md5").select(
+        key,
+        relevant.alias("relevant"),
+        F.col("label_0").alias("relevance_prediction"),
+        F.col("probabilities_0").alias("relevance_probabilities"),
+        F.when(~relevant, F.format_string(REJECT_MESSAGE.replace("{label}", "%s"), F.col("label_0"))).alias("message"),
+        F.when(relevant, F.col("label_1")).alias("prediction"),
+        F.when(relevant, F.col("probabilities_1")).alias("probabilities"),
     )

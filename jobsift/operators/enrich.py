@@ -121,7 +121,16 @@ def build_master(
     """
     jobs = job_attributes(job_skills, skills, job_industries, industries)
     comps = company_attributes(companies, company_industries, company_specialities)
-    joined = postings.join(jobs, "job_id", "left").join(comps, "company_id", "left")
+    # Names and company fields meet the narrow key pairs first, so the wide
+    # postings are shuffled once, on a key that no company dominates.
+    pairs = postings.select("job_id", "company_id").distinct()
+    context = (
+        pairs.join(comps, "company_id", "left")
+        .join(jobs, "job_id", "left")
+        .withColumnsRenamed({"job_id": "_job", "company_id": "_company"})
+    )
+    same = F.col("job_id").eqNullSafe(F.col("_job")) & F.col("company_id").eqNullSafe(F.col("_company"))
+    joined = postings.join(context, same)
     columns = (
         postings.columns
         + list(COMPANY_RENAMES.values())

@@ -8,6 +8,8 @@ table, the three pool tables and the reports.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from jobsift.operators.enrich import COMBINED_TEXT_FIELDS, build_master
 from jobsift.operators.ranking import sequence_rows
 from jobsift.plans.sql_terms import sql_any, sql_count, sql_lower_join, sql_text
 from jobsift.sources.schemas import MASTER_INPUTS
-from jobsift.sources.tables import read_tables, write_single_csv, write_table
+from jobsift.session import work_path
+from jobsift.sources.tables import CSV_NULL, read_csv_export, read_tables, write_single_csv, write_table
 
 BATCH_SIZE = 40
 
@@ -125,17 +128,50 @@ def prepare_labeling_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_labeling_batches(batches: DataFrame, out: str, mode: str = "errorifexists") -> None:
-    """One folder per batch number, each holding that batch's CSV rows."""
+    """One folder per batch number, each holding that batch's CSV rows.
+    ``mode='overwrite'`` replaces all folders, those of other batches too."""
     (
         batches.repartition("batch_number")
         .write.mode(mode)
         .partitionBy("batch_number")
+        .option("partitionOverwriteMode", "static")
         .option("header", True)
         .option("escape", '"')
+        .option("nullValue", CSV_NULL)
         .csv(out)
     )
 
 
+def labeling_batch_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write the labeling batches to a fresh working folder, and read back how
+    many rows and which job ids each batch's folder holds."""
+    out = work_path(spark, "labeling-batches")
+    batches = prepare_labeling_batches(spark, root)
+    write_labeling_batches(batches, out)
+    return read_csv_export(spark, out, batches.schema).groupBy("batch_number").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("job_id").alias("first_job_id"), F.max("job_id").alias("last_job_id")
+    )
+
+
+def write_pool_tables(scored: DataFrame, out: str, mode: str = "errorifexists") -> dict[str, str]:
+    """One table per candidate pool with the kept master and score columns."""
+    paths = {}
+    for pool in ("broad", "computational", "core"):
+        paths[pool] = f"{out.rstrip('/')}/{pool}_pool"
+        write_table(triage.pool_table(scored, f"in_{pool}"), paths[pool], mode=mode)
+    return paths
+
+
+def pool_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of the three pool tables, as written, under their pool's name."""
+    out = work_path(spark, "pools")
+    # The other pools lie within the broad one, so it alone is scored and kept.
+    write_table(triage.broad_pool(scored_master(spark, root)), f"{out}/scored")
+    paths = write_pool_tables(spark.read.parquet(f"{out}/scored"), out)
+    tables = [spark.read.parquet(path).select(F.lit(pool).alias("pool"), "*") for pool, path in paths.items()]
+    return reduce(DataFrame.unionByName, tables)
+
+
 def posting_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
     """Row count, distinct job ids, surplus rows per job id and exact repeats
     in the raw postings."""
@@ -175,15 +211,14 @@ def run_curation(spark: SparkSession, root: str, out: str, mode: str = "errorife
     the joins and keyword rules run a single time.
     """
     paths = {name: f"{out.rstrip('/')}/{name}" for name in (
-        "master", "scored", "broad_pool", "computational_pool", "core_pool", "pool_funnel",
+        "master", "scored", "pool_funnel",
         "top_core_titles", "top_core_job_industries", "top_core_company_industries",
     )}
     master = master_table(spark, root)
     write_table(triage.score_pools(master), paths["scored"], mode=mode)
     scored = spark.read.parquet(paths["scored"])
     write_table(scored.drop(*SCORE_COLUMNS[2:]), paths["master"], mode=mode)
-    for flag, name in (("in_broad", "broad_pool"), ("in_computational", "computational_pool"), ("in_core", "core_pool")):
-        write_table(triage.pool_table(scored, flag), paths[name], mode=mode)
+    paths |= {f"{pool}_pool": path for pool, path in write_pool_tables(scored, out, mode).items()}
     write_single_csv(triage.pool_funnel(scored), paths["pool_funnel"], mode)
     core = triage.core_pool(scored)
     for col, k, name in (
@@ -298,6 +333,18 @@ SELECT job_id, title, description, CAST(floor((rk - 1) / {BATCH_SIZE}) + 1 AS BI
 FROM r
 """
 
+LABELING_BATCH_FILES_SQL = f"""
+SELECT batch_number, count(*) AS rows, min(job_id) AS first_job_id, max(job_id) AS last_job_id
+FROM ({PREPARE_LABELING_BATCHES_SQL}) GROUP BY batch_number
+"""
+
+POOL_TABLES_SQL = f"""
+WITH scored AS ({SCORED_MASTER_SQL.replace('SELECT job_id, title, job_industry_names, company_industry_names,', 'SELECT *,')}),
+pools AS (SELECT unnest(['broad', 'computational', 'core']) AS pool)
+SELECT pool, {', '.join(triage.POOL_TABLE_COLUMNS)} FROM scored, pools
+WHERE (pool = 'broad' AND in_broad) OR (pool = 'computational' AND in_computational) OR (pool = 'core' AND in_core)
+"""
+
 POSTING_DUPLICATE_AUDIT_SQL = """
 SELECT count(*) AS total_rows, count(DISTINCT job_id) AS distinct_job_ids,
        count(*) - (count(DISTINCT job_id) + max(CASE WHEN job_id IS NULL THEN 1 ELSE 0 END)) AS surplus_job_id_rows,

@@ -17,7 +17,9 @@ from jobsift.functions.text import OUTER_WHITESPACE, as_text, strip_ws
 from jobsift.operators import labels, reports
 from jobsift.plans.sql_terms import sql_any
 from jobsift.session import work_path
-from jobsift.sources.tables import MissingTableError, read_table, write_single_csv, write_table
+from jobsift.sources.batch_files import batch_records
+from jobsift.sources.schemas import BATCH_FILE_RECORDS
+from jobsift.sources.tables import MissingTableError, read_table, write_csv, write_single_csv, write_table
 
 # ---------------------------------------------------------------------------
 # Labeled batches
@@ -73,6 +75,29 @@ def run_batch_merge(spark: SparkSession, batches: DataFrame, out: str, mode: str
     return paths
 
 
+def run_file_merge(spark: SparkSession, files: DataFrame, out: str, mode: str = "errorifexists") -> dict[str, str]:
+    """Batch job: merge batch files (file_name, content) as delivered.  Beside
+    the outputs of :func:`run_batch_merge` it writes every record, and the
+    unreadable files, which add no rows, with their problem."""
+    if files.isEmpty():
+        raise MissingTableError("no labeled batch files to merge")
+    paths = {n: f"{out.rstrip('/')}/{n}" for n in ("records", "unreadable_files", "merged", "duplicate_audit")}
+    write_table(batch_records(files, BATCH_FILE_RECORDS), paths["records"], mode=mode)
+    read = spark.read.parquet(paths["records"])
+    write_csv(read.where("problem IS NOT NULL").select("source_batch_file", "problem"), paths["unreadable_files"], mode)
+    records = read.where("problem IS NULL").drop("problem")
+    write_single_csv(labels.duplicate_audit(records), paths["duplicate_audit"], mode)
+    write_table(labels.merge_batches(records), paths["merged"], mode=mode)
+    return paths
+
+
+def merge_batch_files(spark: SparkSession, root: str) -> DataFrame:
+    """The last label per posting among the delivered batch files: files
+    ordered by name as text, records by position, unreadable files skipped."""
+    paths = run_file_merge(spark, read_table(spark, root, "batch_files"), work_path(spark, "batch-files"))
+    return spark.read.parquet(paths["merged"]).select(*BATCH_FILE_RECORDS.names, "source_batch_file")
+
+
 # ---------------------------------------------------------------------------
 # Label correction
 
@@ -308,7 +333,7 @@ def run_label_reports(spark: SparkSession, cleaned: DataFrame, out: str, mode: s
         paths[name] = f"{out.rstrip('/')}/{name}"
         write_single_csv(table, paths[name], mode)
     paths["core_export"] = f"{out.rstrip('/')}/core_export"
-    write_single_csv(core_rows(cleaned), paths["core_export"], mode)
+    write_csv(core_rows(cleaned), paths["core_export"], mode)
     paths["summary"] = f"{out.rstrip('/')}/summary"
     summary = reports.label_summary(
         cleaned.select(strip_ws(as_text(LABEL)).alias(LABEL), strip_ws(as_text(ROLE)).alias(ROLE)),
@@ -323,7 +348,9 @@ def analyze_final_labels(spark: SparkSession, root: str) -> DataFrame:
     the shared working folder; returns one row per written output with its
     path and row count."""
     out = work_path(spark, "label-reports")
-    paths = run_label_reports(spark, cleaned_reviews(spark, root), out)
+    # Cleaned once: every report reads the written table.
+    write_table(cleaned_reviews(spark, root), f"{out}/cleaned")
+    paths = run_label_reports(spark, spark.read.parquet(f"{out}/cleaned"), out)
     manifest = []
     for name, path in paths.items():
         if name == "summary":

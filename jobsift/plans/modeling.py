@@ -14,22 +14,30 @@ metric, top-term and scoring queries over the same data train once.
 from __future__ import annotations
 
 import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions import lexicons as lx
-from jobsift.functions.text import english_stop_words
+from jobsift.functions.text import as_text, english_stop_words
 from jobsift.ml import evaluation, features, models
 from jobsift.ml.features import VocabularyParams
 from jobsift.ml.models import TrainParams
 from jobsift.operators import approx
 from jobsift.operators.labels import clean_labels, integration_level as level_of
+from jobsift.plans.curation import master_table
 from jobsift.plans.sql_terms import quote
 from jobsift.session import work_path
-from jobsift.sources.tables import read_table
+from jobsift.sources.tables import read_table, write_csv, write_single_csv, write_table
 
 TRAIN_PARAMS = TrainParams()
 
+# Text columns of the classifier that also sees skills and company context.
+FULL_CONTEXT_COLUMNS = (
+    "title_for_agent", "job_skill_names", "description_for_agent",
+    "company_industry_names", "company_specialities", "company_description",
+)
+
 # ---------------------------------------------------------------------------
 # Inputs
 
@@ -162,7 +170,7 @@ def approx_term_document_frequency(spark: SparkSession, root: str, eps: float =
 _CACHE: dict[tuple, models.CvResult] = {}
 
 
-def _input_version(spark: SparkSession, root: str) -> tuple:
+def input_version(spark: SparkSession, root: str) -> tuple:
     """Changes whenever a file of the review table is added, removed or rewritten."""
     files = read_table(spark, root, "agent_reviews").select("_metadata.*").select(
         "file_path", "file_size", "file_modification_time"
@@ -170,9 +178,9 @@ def _input_version(spark: SparkSession, root: str) -> tuple:
     return tuple(files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
 
 
-def _cached(spark: SparkSession, root: str, kind: str) -> models.CvResult:
+def cross_validated(spark: SparkSession, root: str, kind: str) -> models.CvResult:
     folder = os.path.abspath(root) if "://" not in root else root
-    key = (spark.sparkContext.applicationId, folder, _input_version(spark, root), kind)
+    key = (spark.sparkContext.applicationId, folder, input_version(spark, root), kind)
     if key not in _CACHE:
         if kind == "relevance":
             result = models.train_with_cv(relevance_rows(spark, root), lx.RELEVANCE_LABELS, TRAIN_PARAMS)
@@ -198,7 +206,7 @@ def _oof(result: models.CvResult, truth: str, pred: str, with_title: bool) -> Da
 
 def train_relevance_model(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-fold relevance predictions, one per training row."""
-    result = _cached(spark, root, "relevance")
+    result = cross_validated(spark, root, "relevance")
     if result.oof is None:
         return relevance_rows(spark, root).select(
             "job_id", "title_for_agent", F.col("label").alias("true_label"), F.lit(None).cast("string").alias("predicted_label")
@@ -206,8 +214,64 @@ def train_relevance_model(spark: SparkSession, root: str) -> DataFrame:
     return _oof(result, "true_label", "predicted_label", True)
 
 
+def relevance_predictions_export(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-fold relevance predictions beside the clean label, exported as
+    headed CSV to a fresh working folder and returned."""
+    rows = exported_predictions(train_relevance_model(spark, root))
+    write_csv(rows, work_path(spark, "relevance-predictions"))
+    return rows
+
+
+def exported_predictions(predictions: DataFrame) -> DataFrame:
+    return predictions.select(
+        "job_id", as_text("title_for_agent").alias("title_for_agent"),
+        F.col("true_label").alias("agent_loop_clean_label"), "true_label", "predicted_label",
+    )
+
+
+def full_context_rows(spark: SparkSession, root: str) -> DataFrame:
+    """All validly labeled rows, those under review included, with the skill
+    and company texts of their postings: per job the distinct values, sorted
+    and joined by '; '."""
+    rows = features.training_rows(cleaned(spark, root), under_review=True)
+    extra = [c for c in FULL_CONTEXT_COLUMNS if c not in features.TRAINING_TEXT_COLUMNS]
+    wanted = rows.select("job_id").distinct()
+    context = (
+        master_table(spark, root)
+        .select("job_id", *extra)
+        .join(wanted, "job_id", "left_semi")
+        .groupBy("job_id")
+        .agg(*[F.array_join(F.array_sort(F.collect_set(c)), "; ").alias(c) for c in extra])
+    )
+    return rows.join(context, "job_id", "left")
+
+
+def run_full_context_training(spark: SparkSession, root: str, out: str, mode: str = "errorifexists") -> dict[str, str]:
+    """Batch job: cross-validate and fit the relevance classifier on
+    :func:`full_context_rows`; writes predictions, metrics and the bundle."""
+    rows = full_context_rows(spark, root)
+    result = models.train_with_cv(rows, lx.RELEVANCE_LABELS, TRAIN_PARAMS, text_columns=FULL_CONTEXT_COLUMNS)
+    predictions = rows.withColumn("predicted_label", F.lit(None).cast("string")) if result.oof is None else result.oof
+    paths = {n: f"{out.rstrip('/')}/{n}" for n in ("predictions", "model")}
+    write_table(
+        features.with_model_text(predictions, FULL_CONTEXT_COLUMNS).select(
+            "job_id", F.col("label").alias("true_label"), "predicted_label", "model_text"
+        ),
+        paths["predictions"], mode=mode,
+    )
+    models.save_bundle(result.final, paths["model"])
+    return paths | write_metrics(result.oof, lx.RELEVANCE_LABELS, out, "relevance", mode)
+
+
+def train_relevance_full_context(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-fold predictions of the relevance classifier trained on all
+    labeled rows, with skill and company context in the text."""
+    paths = run_full_context_training(spark, root, work_path(spark, "full-context-training"))
+    return spark.read.parquet(paths["predictions"])
+
+
 def _relevance_oof(spark, root):
-    return _cached(spark, root, "relevance").oof
+    return cross_validated(spark, root, "relevance").oof
 
 
 def _empty_metrics(spark):
@@ -257,12 +321,12 @@ def relevance_gate_errors(spark: SparkSession, root: str) -> DataFrame:
 
 def relevance_top_terms(spark: SparkSession, root: str) -> DataFrame:
     """The 40 highest-coefficient terms per class of the final model."""
-    return models.top_terms(_cached(spark, root, "relevance").final, 40)
+    return models.top_terms(cross_validated(spark, root, "relevance").final, 40)
 
 
 def relevance_cv_refit_per_fold(spark: SparkSession, root: str) -> DataFrame:
     """Leak-free cross-validation: vocabulary, idf and weights refit per fold."""
-    result = _cached(spark, root, "relevance_refit")
+    result = cross_validated(spark, root, "relevance_refit")
     if result.oof is None:
         return relevance_rows(spark, root).select(
             "job_id", F.col("label").alias("true_label"), F.lit(None).cast("string").alias("predicted_label")
@@ -271,7 +335,7 @@ def relevance_cv_refit_per_fold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _oof_or_null(spark: SparkSession, root: str, kind: str, rows: DataFrame) -> DataFrame:
-    result = _cached(spark, root, kind)
+    result = cross_validated(spark, root, kind)
     if result.oof is None:
         return rows.select("job_id", F.col("label").alias("true_level"), F.lit(None).cast("string").alias("predicted_level"))
     return _oof(result, "true_level", "predicted_level", False)
@@ -283,7 +347,7 @@ def train_integration_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _integration_oof(spark, root):
-    return _cached(spark, root, "integration").oof
+    return cross_validated(spark, root, "integration").oof
 
 
 def integration_fold_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -308,7 +372,7 @@ def integration_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def integration_top_terms(spark: SparkSession, root: str) -> DataFrame:
     """Twenty most positive and twenty most negative terms per level."""
-    bundle = _cached(spark, root, "integration").final
+    bundle = cross_validated(spark, root, "integration").final
     pos = models.top_terms(bundle, 20).withColumn("direction", F.lit("positive"))
     neg = models.top_terms(bundle, 20, negative=True).withColumn("direction", F.lit("negative"))
     return pos.unionByName(neg).select("class", "direction", "rank", "term", "coefficient")
@@ -322,7 +386,7 @@ def train_integration_forest(spark: SparkSession, root: str) -> DataFrame:
 
 def integration_forest_fold_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per-fold F1 of the random-forest variant."""
-    oof = _cached(spark, root, "forest").oof
+    oof = cross_validated(spark, root, "forest").oof
     if oof is None:
         return _empty_metrics(spark)
     return evaluation.fold_metrics(oof, lx.INTEGRATION_LEVELS, "label", "predicted_label")
@@ -334,14 +398,14 @@ def integration_forest_fold_metrics(spark: SparkSession, root: str) -> DataFrame
 
 def predict_relevance(spark: SparkSession, root: str) -> DataFrame:
     """Relevance class and probabilities for every scoring request."""
-    bundle = _cached(spark, root, "relevance").final
+    bundle = cross_validated(spark, root, "relevance").final
     return models.predict_texts(bundle, requests(spark, root), "request_id")
 
 
 def gated_scoring_batch(spark: SparkSession, root: str) -> DataFrame:
     """Two-stage gate over every scoring request."""
-    rel = _cached(spark, root, "relevance").final
-    integ = _cached(spark, root, "integration").final
+    rel = cross_validated(spark, root, "relevance").final
+    integ = cross_validated(spark, root, "integration").final
     return models.gated_predict(rel, integ, requests(spark, root))
 
 
@@ -386,8 +450,8 @@ def ranked_from_scores(scored: DataFrame) -> DataFrame:
 def save_models(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """Save both final bundles under ``out``."""
     paths = {"relevance": f"{out}/relevance", "integration": f"{out}/integration"}
-    models.save_bundle(_cached(spark, root, "relevance").final, paths["relevance"])
-    models.save_bundle(_cached(spark, root, "integration").final, paths["integration"])
+    models.save_bundle(cross_validated(spark, root, "relevance").final, paths["relevance"])
+    models.save_bundle(cross_validated(spark, root, "integration").final, paths["integration"])
     return paths
 
 
@@ -517,35 +581,39 @@ SELECT job_id, text_md5, term, w / sqrt(sum(w * w) OVER (PARTITION BY job_id, te
 """
 
 
+def write_metrics(oof: DataFrame | None, labels, out: str, prefix: str, mode: str = "errorifexists") -> dict[str, str]:
+    """Fold metrics, classification report and confusion matrix of out-of-fold
+    predictions; nothing when cross-validation was skipped."""
+    if oof is None:
+        return {}
+    tables = {
+        "fold_metrics": evaluation.fold_metrics, "classification_report": evaluation.classification_report,
+        "confusion_matrix": evaluation.confusion_matrix,
+    }
+    paths = {f"{prefix}_{name}": f"{out.rstrip('/')}/{prefix}_{name}" for name in tables}
+    for name, table in tables.items():
+        write_single_csv(table(oof, labels, "label", "predicted_label"), paths[f"{prefix}_{name}"], mode)
+    return paths
+
+
 def run_training(spark: SparkSession, root: str, out: str, mode: str = "errorifexists") -> dict[str, str]:
     """Batch job: train both models with cross-validation and write, per
     model, the fold metrics, classification report, confusion matrix,
     out-of-fold predictions, top terms and the saved bundle under ``out``;
     the random-forest variant writes its fold metrics."""
-    from jobsift.sources.tables import write_single_csv, write_table
-
     paths: dict[str, str] = {}
 
-    def put(name: str, df: DataFrame, csv: bool = True) -> None:
+    def put(name: str, df: DataFrame, write=write_single_csv) -> None:
         paths[name] = f"{out.rstrip('/')}/{name}"
-        if csv:
-            write_single_csv(df, paths[name], mode)
-        else:
-            write_table(df, paths[name], mode=mode)
-
-    rel = _cached(spark, root, "relevance")
-    if rel.oof is not None:
-        put("relevance_fold_metrics", evaluation.fold_metrics(rel.oof, lx.RELEVANCE_LABELS, "label", "predicted_label"))
-        put("relevance_classification_report", evaluation.classification_report(rel.oof, lx.RELEVANCE_LABELS, "label", "predicted_label"))
-        put("relevance_confusion_matrix", evaluation.confusion_matrix(rel.oof, lx.RELEVANCE_LABELS, "label", "predicted_label"))
-    put("relevance_predictions", train_relevance_model(spark, root), csv=False)
+        write(df, paths[name], mode=mode)
+
+    rel = cross_validated(spark, root, "relevance")
+    paths |= write_metrics(rel.oof, lx.RELEVANCE_LABELS, out, "relevance", mode)
+    put("relevance_predictions", exported_predictions(train_relevance_model(spark, root)), write_csv)
     put("relevance_top_terms", models.top_terms(rel.final, 40))
-    integ = _cached(spark, root, "integration")
-    if integ.oof is not None:
-        put("integration_fold_metrics", evaluation.fold_metrics(integ.oof, lx.INTEGRATION_LEVELS, "label", "predicted_label"))
-        put("integration_classification_report", evaluation.classification_report(integ.oof, lx.INTEGRATION_LEVELS, "label", "predicted_label"))
-        put("integration_confusion_matrix", evaluation.confusion_matrix(integ.oof, lx.INTEGRATION_LEVELS, "label", "predicted_label"))
-        put("integration_predictions", train_integration_model(spark, root), csv=False)
+    integ = cross_validated(spark, root, "integration")
+    paths |= write_metrics(integ.oof, lx.INTEGRATION_LEVELS, out, "integration", mode)
+    put("integration_predictions", train_integration_model(spark, root), write_table)
     put("integration_top_terms", integration_top_terms(spark, root))
     put("integration_forest_fold_metrics", integration_forest_fold_metrics(spark, root))
     paths.update({f"{k}_model": v for k, v in save_models(spark, root, f"{out.rstrip('/')}/models").items()})

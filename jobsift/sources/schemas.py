@@ -73,6 +73,14 @@ SCORING_REQUESTS = columns(
     "description STRING"
 )
 
+BATCH_FILES = columns("file_name STRING, content STRING")
+
+# Columns taken from the records of delivered batch files.
+BATCH_FILE_RECORDS = columns(
+    "job_id BIGINT, agent_row_id BIGINT, title STRING, ai_manual_label STRING, ai_role STRING, "
+    "ai_reason STRING, ai_confidence DOUBLE"
+)
+
 RAW_TABLES: dict[str, StructType] = {
     "postings": POSTINGS,
     "companies": COMPANIES,
@@ -85,6 +93,7 @@ RAW_TABLES: dict[str, StructType] = {
     "labeled_batches": LABELED_BATCHES,
     "agent_reviews": AGENT_REVIEWS,
     "scoring_requests": SCORING_REQUESTS,
+    "batch_files": BATCH_FILES,
 }
 
 # The eight raw tables the master table is built from.

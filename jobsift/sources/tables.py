@@ -9,9 +9,8 @@ error instead of an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 from jobsift.sources.schemas import RAW_TABLES
@@ -93,27 +92,24 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
 CSV_NULL = "\\N"
 
 
-def write_single_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as one headed CSV part file under ``path``.
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as headed CSV part files under ``path``.
 
     Fields with commas, quotes or newlines are quoted and quotes doubled,
     '' is written as ``""`` and null as ``\\N``, so reading it back with
-    :func:`read_csv_export` gives the same rows.  Meant for reports and
-    review exports, whose size is bounded by a label subset or a top-k; the
-    single part file is written by one task.
+    :func:`read_csv_export` gives the same rows.
     """
-    (
-        df.coalesce(1)
-        .write.mode(mode)
-        .option("header", True)
-        .option("escape", '"')
-        .option("nullValue", CSV_NULL)
-        .csv(path)
-    )
+    df.write.mode(mode).option("header", True).option("escape", '"').option("nullValue", CSV_NULL).csv(path)
+
+
+def write_single_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """:func:`write_csv` with one part file, written by one task: for reports
+    whose size doesn't grow with the data."""
+    write_csv(df.coalesce(1), path, mode)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back a CSV written by :func:`write_single_csv`."""
+    """Read back a CSV written by :func:`write_csv`."""
     return (
         spark.read.schema(schema)
         .option("header", True)
@@ -122,55 +118,3 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
         .option("nullValue", CSV_NULL)
         .csv(path)
     )
-
-
-def read_labeled_batch_csvs(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read externally labeled batch CSV files and tag each row with its file
-    name and its position in the file.
-
-    Columns are aligned by name: every file is scanned with a header-driven
-    column order (files whose columns come in another order are read
-    separately and combined with ``unionByName``), so reordered columns are
-    never swapped silently.  Multi-line CSV files are not split, so a file is
-    read by one task in order and the position can be stamped on the scan.
-    Fails when the folder holds no CSV file.
-    """
-    # One scan reads each (small) batch file whole; only its first line, the
-    # header, reaches the driver: one short string per file.
-    whole = (
-        spark.read.option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
-        .text(folder, wholetext=True)
-    )
-    first_lines = whole.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.substring_index(F.regexp_replace("value", "^\ufeff", ""), "\n", 1).alias("header"),
-    ).collect()
-    if not first_lines:
-        raise MissingTableError(f"no labeled batch CSV files under {folder}")
-    wanted = {f.name: f for f in schema.fields}
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for row in sorted(first_lines, key=lambda r: r.path):
-        header = tuple(h.strip().strip('"') for h in row.header.rstrip("\r").split(","))
-        by_header.setdefault(header, []).append(row.path)
-    parts = []
-    for header, paths in by_header.items():
-        file_schema = StructType(
-            [wanted[h] if h in wanted else StructField(h, StringType(), True) for h in header]
-        )
-        df = (
-            spark.read.schema(file_schema)
-            .option("header", True)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .option("enforceSchema", True)
-            .csv(paths)
-            .withColumn("source_batch_file", F.col("_metadata.file_name"))
-            .withColumn("_scan_position", F.monotonically_increasing_id())
-        )
-        parts.append(df)
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p, allowMissingColumns=True)
-    order = Window.partitionBy("source_batch_file").orderBy("_scan_position")
-    return merged.withColumn("row_in_file", F.row_number().over(order)).drop("_scan_position")

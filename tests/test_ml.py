@@ -102,7 +102,7 @@ def test_save_load_round_trip(spark, small_root):
 
 
 def test_load_rejects_changed_feature_order(spark, small_root, tmp_path):
-    bundle = modeling._cached(spark, small_root, "integration").final
+    bundle = modeling.cross_validated(spark, small_root, "integration").final
     changed = models.Bundle(bundle.vocabulary, bundle.model, bundle.classes, bundle.text_columns,
                             list(reversed(bundle.structured)), bundle.vocab_size)
     path = str(tmp_path / "bundle")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from jobsift.operators import approx, labels, reports
 from jobsift.operators.ranking import sequence_rows
 from jobsift.plans.curation import labeling_batches
+from jobsift.sources.batch_files import batch_records, read_batch_folder
 from jobsift.sources.schemas import LABELED_BATCHES
-from jobsift.sources.tables import read_csv_export, read_labeled_batch_csvs, write_single_csv
+from jobsift.sources.tables import read_csv_export, write_single_csv
 
 
 def test_sequence_rows_matches_row_number(spark):
@@ -59,7 +60,7 @@ def test_batch_csvs_align_columns_by_name(spark):
         f.write("job_id,ai_manual_label,agent_row_id\n7,Core,1\n8,\"Adjacent, maybe\",2\n")
     with open(os.path.join(folder, "batch_2.csv"), "w") as f:
         f.write("agent_row_id,job_id,ai_manual_label\n3,7,Exclude\n4,9,\"multi\nline\"\n")
-    df = read_labeled_batch_csvs(spark, folder, LABELED_BATCHES)
+    df = batch_records(read_batch_folder(spark, folder), LABELED_BATCHES)
     merged = {r.job_id: r for r in labels.merge_batches(df).collect()}
     assert merged[7].ai_manual_label == "Exclude" and merged[7].agent_row_id == 3
     assert merged[8].ai_manual_label == "Adjacent, maybe"

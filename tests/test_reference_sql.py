@@ -6,7 +6,7 @@ import os
 import pytest
 
 import oracle
-from jobsift.plans import curation, labeling, modeling, prefilter
+from jobsift.plans import curation, labeling, modeling, prefilter, review
 
 CASES = [
     (curation.build_master_table, curation.MASTER_TABLE_SQL),
@@ -16,6 +16,10 @@ CASES = [
     (curation.top_core_job_industries, curation.TOP_CORE_JOB_INDUSTRIES_SQL),
     (curation.top_core_company_industries, curation.TOP_CORE_COMPANY_INDUSTRIES_SQL),
     (curation.prepare_labeling_batches, curation.PREPARE_LABELING_BATCHES_SQL),
+    (curation.labeling_batch_files, curation.LABELING_BATCH_FILES_SQL),
+    (curation.pool_tables, curation.POOL_TABLES_SQL),
+    (review.labeling_gaps, review.LABELING_GAPS_SQL),
+    (review.confidence_calibration, review.CONFIDENCE_CALIBRATION_SQL),
     (curation.posting_duplicate_audit, curation.POSTING_DUPLICATE_AUDIT_SQL),
     (curation.listing_time_coverage, curation.LISTING_TIME_COVERAGE_SQL),
     (prefilter.domain_prefilter, prefilter.DOMAIN_PREFILTER_SQL),
