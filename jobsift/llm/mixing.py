@@ -2,13 +2,17 @@
 
 Token weights are raked: the tokens of each source, language and topic
 combination are scaled to one margin after the other until all margins meet
-their targets (iterative proportional fitting).  The factor of a combination,
-relative to the largest, is the probability with which its documents stay.
-Only the table of combinations is iterated on; documents are read twice.
+their targets (iterative proportional fitting).  The size of the sample turns
+these weights into probabilities to stay.  A combination that has too few
+tokens for its weight stays whole, and the others are fitted again around it,
+so that a small one doesn't shrink the sample.  Only the table of combinations
+is iterated on; documents are read twice.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,41 +58,87 @@ def tempered_targets(cells: DataFrame, margin: str, power: float) -> DataFrame:
     return held.withColumn("target", F.col("target") / F.sum("target").over(Window.partitionBy(F.lit(0))))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3, most_rounds: int = 50) -> DataFrame:
-    """Scale ``tokens`` of the cells until each margin has its target shares.
+def missed_shares(cells: DataFrame, targets: dict[str, DataFrame]) -> dict[str, float]:
+    """For each margin the share of the weight that lies with other values than
+    its targets ask for.  Targets of values without a cell count as missed."""
+
+    def listed(margin: str, rows: DataFrame, target: Column, weight: Column) -> DataFrame:
+        return rows.select(F.lit(margin).alias("margin"), F.col(margin).cast("string").alias("value"), target.alias("target"), weight.alias("weight"))
+
+    none = F.lit(0.0)
+    rows = [listed(m, t, F.col("target"), none) for m, t in targets.items()] + [listed(m, cells, none, F.col("weight")) for m in targets]
+    values = reduce(DataFrame.unionByName, rows).groupBy("margin", "value").agg(F.sum("target").alias("target"), F.sum("weight").alias("weight"))
+    share = F.coalesce(F.try_divide("weight", F.sum("weight").over(Window.partitionBy("margin"))), none)
+    gaps = values.select("margin", F.abs(F.col("target") - share).alias("gap")).groupBy("margin").agg(F.sum("gap") / 2)
+    return {m: 0.0 for m in targets} | {m: gap for m, gap in gaps.collect()}
+
+
+def rake(
+    cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3, most_rounds: int = 50
+) -> tuple[DataFrame, dict[str, float]]:
+    """Scale ``weight`` of the cells until each margin has its target shares.
 
     ``targets`` holds for each margin column a table of its values and their
-    ``target`` share.  Returns the cells with ``weight``.  Values without a
-    target get none of the weight.  If the targets contradict each other the
-    fit stops after ``most_rounds`` and raises an error.
+    ``target`` share.  Values without a target get none of the weight.  A cell
+    whose weight would exceed ``most`` is held there, and the other cells of
+    its margins make up for it.  Returns the cells and the share that each
+    margin misses once the fit is within ``tolerance`` or no longer improves.
     """
+    columns = cells.columns
     for margin, target in targets.items():
         wanted = target.select(F.col(margin).alias("value"), F.col("target").alias(f"target_{margin}"))
         cells = cells.join(wanted, cells[margin].eqNullSafe(wanted["value"]), "left").drop("value").fillna(0.0, [f"target_{margin}"])
-    cells = stage(cells.withColumn("weight", F.col("tokens")), "cells")
+    missed = {}
     for _ in range(most_rounds):
         for _ in range(SWEEPS):
             for margin in targets:
-                held = F.sum("weight").over(Window.partitionBy(margin))
-                cells = cells.withColumn("weight", F.when(held > 0, F.col("weight") * F.col(f"target_{margin}") / held).otherwise(0.0))
+                full, same = F.col("weight") >= F.col("most"), Window.partitionBy(margin)
+                cells = cells.withColumns({
+                    "held": F.sum(F.when(full, F.col("most")).otherwise(0.0)).over(same),
+                    "free": F.sum(F.when(full, 0.0).otherwise(F.col("weight"))).over(same),
+                })
+                target, held, free = F.col(f"target_{margin}"), F.col("held"), F.col("free")
+                scale = (
+                    F.when((target > held) & (free > 0), F.try_divide(target - held, free))
+                    .when(target > held, 1.0)  # all cells are held: there is no more
+                    .otherwise(F.coalesce(F.try_divide(target, held + free), F.lit(0.0)))
+                )
+                cells = cells.withColumn("weight", F.col("weight") * scale).drop("held", "free")
         cells = stage(cells, "cells")
-        first = next(iter(targets))
-        gap = cells.groupBy(first).agg(F.abs(F.sum("weight") - F.first(f"target_{first}")).alias("gap")).agg(F.max("gap")).first()[0]
-        if (gap or 0) <= tolerance:
-            return cells
-    raise ValueError("the target shares can't be met together")
+        before, missed = missed, missed_shares(cells.withColumn("weight", F.least("weight", "most")), targets)
+        if max(missed.values()) <= tolerance or before and all(abs(before[m] - missed[m]) < tolerance / 100 for m in missed):
+            break
+    return cells.withColumn("weight", F.least("weight", "most")).select(*columns), missed
+
+
+def fitting_size(cells: DataFrame, slack: float) -> float:
+    """Tokens of the largest sample in which cells that stay whole lack at most
+    the share ``slack`` of it for their weights."""
+    order = Window.partitionBy(F.lit(0)).orderBy(F.desc(F.col("weight") / F.col("tokens"))).rowsBetween(Window.unboundedPreceding, 0)
+    sums = cells.select(F.sum("weight").over(order).alias("weight"), F.sum("tokens").over(order).alias("tokens"))
+    # the cells with the largest factors lack weight - tokens / size together
+    size, total = sums.agg(F.min(F.when(F.col("weight") > slack, F.try_divide("tokens", F.col("weight") - slack))), F.max("tokens")).first()
+    return min(size or 1.0, total or 1.0)
 
 
 def sample_to_targets(
     docs: DataFrame, powers: dict[str, float] | None = None, targets: dict[str, DataFrame] | None = None,
     topic: Column | None = None, seed: int = 11, id_column: str = "doc_id", text_column: str = "text",
+    size: float | None = None, slack: float = 0.01, tolerance: float = 1e-3,
 ) -> DataFrame:
     """Choose documents so that token shares meet targets by source, language and topic.
 
     ``targets`` gives tables of target shares by margin (columns named like the
     margin, and target); other margins get tempered shares, with the exponents
-    in ``powers``.  Returns ``docs`` with ``topic``, ``tokens``,
-    ``probability`` and ``chosen``, which replace columns so named.  The choice
+    in ``powers``.  ``size`` is the number of tokens to keep; without it the
+    sample is as large as the targets allow when groups with too few documents
+    may lack the share ``slack`` of it.  If the targets contradict each other,
+    an error is raised.
+
+    Returns ``docs`` with ``topic``, ``tokens``, ``probability``, ``chosen``
+    and, the same in all rows, ``missed_source``, ``missed_lang`` and
+    ``missed_topic``: the share of the expected sample by which it misses the
+    targets of that margin.  They replace columns so named.  The choice
     hangs on a hash of the id alone, so a rerun makes the same one and rows
     with the same id go together.  Null sources and languages are groups of
     their own; null and empty texts count as one token.
@@ -98,18 +148,24 @@ def sample_to_targets(
     told = docs.withColumns({"topic": topic_of(text) if topic is None else topic, "tokens": word_count(text)})
     cells = stage(told.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "cells")
     wanted = {m: (targets or {}).get(m) or tempered_targets(cells, m, powers[m]) for m in MARGINS}
-    fitted = rake(cells, wanted).select(*[F.col(m).alias(f"cell_{m}") for m in MARGINS], (F.col("weight") / F.col("tokens")).alias("factor"))
-    most = fitted.agg(F.max("factor")).first()[0] or 1.0
-    rates = fitted.select(*[f"cell_{m}" for m in MARGINS], (F.col("factor") / most).alias("cell_probability"))
+    fitted, missed = rake(cells.withColumns({"weight": F.col("tokens"), "most": F.lit(float("inf"))}), wanted, tolerance)
+    if missed[MARGINS[0]] > tolerance:
+        raise ValueError("the target shares can't be met together")
+    size = size or fitting_size(fitted, slack)
+    fitted, missed = rake(fitted.withColumn("most", F.col("tokens") / size), wanted, tolerance)
+    rates = fitted.select(*[F.col(m).alias(f"cell_{m}") for m in MARGINS], (F.col("weight") / F.col("most")).alias("cell_probability"))
     same = [told[m].eqNullSafe(rates[f"cell_{m}"]) for m in MARGINS]
     draw = F.pmod(F.xxhash64(F.col(id_column), F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     return (
         told.drop("probability", "chosen").join(rates, same[0] & same[1] & same[2], "left")
         .withColumns({"probability": F.col("cell_probability"), "chosen": draw < F.col("cell_probability")})
+        .withColumns({f"missed_{m}": F.lit(missed[m]) for m in MARGINS})
         .drop("cell_probability", *[f"cell_{m}" for m in MARGINS])
     )
 
 
 def mixture_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its topic, its probability to stay and the choice made."""
-    return sample_to_targets(table(spark, folder, "documents")).select("doc_id", *MARGINS, "tokens", "probability", "chosen")
+    """Every document with its topic, its probability to stay, the choice made
+    and the shares that the sample misses."""
+    found = sample_to_targets(table(spark, folder, "documents"))
+    return found.select("doc_id", *MARGINS, "tokens", "probability", "chosen", *[f"missed_{m}" for m in MARGINS])

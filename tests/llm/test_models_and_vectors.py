@@ -77,6 +77,22 @@ def test_mixing_meets_target_shares(spark):
     assert sample_to_targets(rows.limit(0)).count() == 0
 
 
+def test_a_tiny_group_does_not_shrink_the_sample(spark):
+    rows = spark.range(3000).select(
+        F.col("id").alias("doc_id"), F.lit("some words here").alias("text"),
+        F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("source"), F.when(F.col("id") % 2 == 0, "en").otherwise("fr").alias("lang"),
+    )
+    tiny = spark.createDataFrame([(3000, "one", "c", "de")], rows.schema)
+    kept = F.sum(F.col("probability") * F.col("tokens"))
+    alone = sample_to_targets(rows, topic=F.lit("t")).agg(kept).first()[0]
+    out = sample_to_targets(rows.unionByName(tiny), topic=F.lit("t"))
+    assert out.agg(kept).first()[0] == pytest.approx(alone, rel=0.02)
+    last = out.where("doc_id = 3000").first()
+    assert last["probability"] == 1
+    assert all(0 < last[f"missed_{m}"] < 0.011 for m in ("source", "lang"))  # the default slack and tolerance
+    assert sample_to_targets(rows.unionByName(tiny), topic=F.lit("t"), size=4000).agg(kept).first()[0] == pytest.approx(4000, rel=0.01)
+
+
 def test_toxicity_is_learned_but_group_names_are_not(spark):
     # made-up labelled sentences; one group is named mostly in hostile ones
     rows = []
