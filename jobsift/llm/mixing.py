@@ -132,8 +132,9 @@ def sample_to_targets(
     margin, and target); other margins get tempered shares, with the exponents
     in ``powers``.  ``size`` is the number of tokens to keep; without it the
     sample is as large as the targets allow when groups with too few documents
-    may lack the share ``slack`` of it.  If the targets contradict each other,
-    an error is raised.
+    may lack the share ``slack`` of it.  Given targets that can't be met, because
+    they contradict each other or name a value without documents, raise an
+    error; tempered shares are met as closely as the rest allows.
 
     Returns ``docs`` with ``topic``, ``tokens``, ``probability``, ``chosen``
     and, the same in all rows, ``missed_source``, ``missed_lang`` and
@@ -147,10 +148,13 @@ def sample_to_targets(
     text = F.col(text_column)
     told = docs.withColumns({"topic": topic_of(text) if topic is None else topic, "tokens": word_count(text)})
     cells = stage(told.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "cells")
-    wanted = {m: (targets or {}).get(m) or tempered_targets(cells, m, powers[m]) for m in MARGINS}
+    # given targets are fitted last, so that they win over tempered ones
+    order = sorted(MARGINS, key=lambda m: m in (targets or {}))
+    wanted = {m: (targets or {}).get(m) or tempered_targets(cells, m, powers[m]) for m in order}
     fitted, missed = rake(cells.withColumns({"weight": F.col("tokens"), "most": F.lit(float("inf"))}), wanted, tolerance)
-    if missed[MARGINS[0]] > tolerance:
-        raise ValueError("the target shares can't be met together")
+    unmet = [m for m in targets or {} if missed[m] > tolerance]
+    if unmet and fitted.head(1):
+        raise ValueError(f"the target shares can't be met together: {', '.join(unmet)}")
     size = size or fitting_size(fitted, slack)
     fitted, missed = rake(fitted.withColumn("most", F.col("tokens") / size), wanted, tolerance)
     rates = fitted.select(*[F.col(m).alias(f"cell_{m}") for m in MARGINS], (F.col("weight") / F.col("most")).alias("cell_probability"))

@@ -93,6 +93,16 @@ def test_a_tiny_group_does_not_shrink_the_sample(spark):
     assert sample_to_targets(rows.unionByName(tiny), topic=F.lit("t"), size=4000).agg(kept).first()[0] == pytest.approx(4000, rel=0.01)
 
 
+def test_targets_that_cannot_be_met_raise_an_error(spark):
+    rows = spark.range(900).select(
+        F.col("id").alias("doc_id"), F.lit("some words here").alias("text"), F.lit("a").alias("source"),
+        F.when(F.col("id") % 2 == 0, "en").otherwise("fr").alias("lang"),
+    )
+    wanted = spark.createDataFrame([("en", 0.5), ("fr", 0.3), ("de", 0.2)], "lang string, target double")
+    with pytest.raises(ValueError, match="lang"):
+        sample_to_targets(rows, targets={"lang": wanted}, topic=F.lit("t"))
+
+
 def test_toxicity_is_learned_but_group_names_are_not(spark):
     # made-up labelled sentences; one group is named mostly in hostile ones
     rows = []
