@@ -1,7 +1,8 @@
 """A linear-chain conditional random field over word shapes.
 
-Words are seen only by shape (length, kinds of characters, a few signs), coded
-as one number, so scoring a word is a table lookup and decoding runs over many
+Words are seen only by shape (length, kinds of characters, a few signs) and by
+whether they hold a cue word or stand where its value does, coded as one
+number, so scoring a word is a table lookup and decoding runs over many
 sequences at once.
 """
 
@@ -14,7 +15,9 @@ import numpy as np
 from jobsift.llm.words import Words
 
 OUTSIDE, BEGIN, INSIDE = range(3)
-SHAPE_BITS = 11
+SHAPE_BITS = 14
+NO_WORD = -1  # code of a place between sequences, always outside
+PIECE, OVERLAP = 128, 24  # words decoded at once, and further ones on each side
 _SIGNS = b"=:\"'_"
 
 
@@ -30,16 +33,60 @@ def _class_table() -> np.ndarray:
 _CLASSES = _class_table()
 
 
-def word_shapes(data: np.ndarray, words: Words) -> np.ndarray:
-    """Shape code of every word: one bit for each property."""
+def _holding(data: bytes, words: Words, cues: tuple[bytes, ...]) -> np.ndarray:
+    """Whether each word holds one of the cues."""
+    found = []
+    for cue in cues:
+        at = data.find(cue)
+        while at >= 0:
+            found.append(at)
+            at = data.find(cue, at + len(cue))
+    out = np.zeros(len(words.starts), bool)
+    out[np.searchsorted(words.starts, np.array(found, np.int64), "right") - 1] = True
+    return out
+
+
+def _value_places(data: np.ndarray, words: Words, cue: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words that give a cue word's value (after = or :), and those that go on
+    with a value in quotes, up to the closing quote in the same line."""
+    n = len(cue)
+    marks = np.r_[0, np.cumsum((data == ord("=")) | (data == ord(":")))]
+    marked = marks[words.ends] > marks[words.starts]
+    open_end = marks[words.ends] > marks[words.ends - 1]
+    row = np.searchsorted(words.offsets, np.arange(n), "right")
+
+    def before(flags: np.ndarray, by: int) -> np.ndarray:
+        out = np.zeros(n, bool)
+        out[by:] = flags[:-by] & (row[by:] == row[:-by])
+        return out
+
+    value = (before(open_end & cue, 1) | before(open_end, 1) & before(cue, 2)) | cue & marked & ~open_end
+    quotes = np.r_[0, np.cumsum(data == ord('"'))]
+    count = quotes[words.ends] - quotes[words.starts]
+    begin, quoted = np.flatnonzero(value & (count == 1)), np.flatnonzero(count)
+    end = np.r_[quoted, n][np.searchsorted(quoted, begin, "right")]
+    begin, end = begin[end < n], end[end < n]
+    feeds = np.flatnonzero(data == ord("\n"))
+    same = (row[begin] == row[end]) & (np.searchsorted(feeds, words.starts[begin]) == np.searchsorted(feeds, words.starts[end]))
+    edges = np.zeros(n + 1, np.int64)
+    np.add.at(edges, begin[same] + 1, 1)
+    np.subtract.at(edges, end[same] + 1, 1)
+    return value, np.cumsum(edges)[:n] > 0
+
+
+def word_shapes(data: np.ndarray, words: Words, cues: tuple[bytes, ...] = ()) -> np.ndarray:
+    """Shape code of every word: one bit for each property.  ``cues`` are in
+    lower case and without white space."""
     digits, capitals, small, signs, _ = (
         np.r_[0, np.cumsum(row[data], dtype=np.int64)][np.stack([words.starts, words.ends])] for row in _CLASSES
     )
     digits, capitals, small, signs = (x[1] - x[0] for x in (digits, capitals, small, signs))
     length = words.ends - words.starts
+    cue = _holding(data.tobytes().lower(), words, cues)
     bits = (
         digits > 0, digits >= 4, capitals > 0, capitals >= 4, small > 0, small >= 4, signs > 0,
         length >= 8, length >= 14, length >= 24, digits + capitals + small + signs < length,
+        cue, *_value_places(data, words, cue),
     )
     return sum(bit.astype(np.int64) << i for i, bit in enumerate(bits))
 
@@ -77,6 +124,14 @@ class ShapeField:
             labels[:, t - 1] = back[t - 1][np.arange(n), labels[:, t]]
         return labels
 
+    def decode_long(self, codes: np.ndarray) -> np.ndarray:
+        """Labels of one long sequence, decoded in overlapping pieces."""
+        pieces = -(-len(codes) // PIECE)
+        padded = np.full(pieces * PIECE + 2 * OVERLAP, NO_WORD)
+        padded[OVERLAP : OVERLAP + len(codes)] = codes
+        around = np.arange(pieces)[:, None] * PIECE + np.arange(PIECE + 2 * OVERLAP)
+        return self.decode(padded[around])[:, OVERLAP:-OVERLAP].ravel()[: len(codes)]
+
 
 def train(sequences: list[tuple[np.ndarray, np.ndarray]], ridge: float = 0.01, steps: int = 300) -> ShapeField:
     """Fit the field to labelled sequences (shape codes, labels) by gradient
@@ -107,4 +162,5 @@ def train(sequences: list[tuple[np.ndarray, np.ndarray]], ridge: float = 0.01, s
             grad_move -= np.exp(pairs).sum(axis=0) / total
         rate = 4.0 / (1 + step / 100)
         weights, move = weights + rate * grad, move + rate * grad_move
-    return ShapeField(_expand(np.arange(1 << SHAPE_BITS)) @ weights, move + never)
+    emit = _expand(np.arange(1 << SHAPE_BITS)) @ weights
+    return ShapeField(np.r_[emit, [[0.0, -1e4, -1e4]]], move + never)  # the last row is for NO_WORD

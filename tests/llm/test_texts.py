@@ -112,6 +112,27 @@ def test_private_data(spark):
     assert got[2] == got[3] == []
 
 
+def test_short_and_digit_free_credentials(spark):
+    # credentials and sentences are made up, and not among the labelled examples
+    rng = random.Random(12)
+    plain = "a river runs past the old mill, where people wait for their bread. Nobody knew the password or had a token".split()
+    nouns = ["copper", "meadow", "falcon", "winter", "saddle", "harbour", "pebble", "tulip"]
+    forms = ['token = "{}"', "password={}", "passphrase: {}", 'secret = "{}"', "pwd: {}", 'api_key="{}"']  # every third takes blanks
+    texts, wanted = [], []
+    for i in range(240):
+        short = "".join(rng.choice("abcdefghjkmnpqrstuvwxyz") + rng.choice("23456789") for _ in range(rng.randrange(2, 5)))
+        value = [short, rng.choice(nouns), "-".join(rng.sample(nouns, 3)), " ".join(rng.sample(nouns, 4))][i % 4]
+        found = (rng.choice(forms) if i % 4 < 3 else rng.choice(forms[::3])).format(value)
+        before = [rng.choice(plain) for _ in range(rng.randrange(300))]
+        texts.append(" ".join([*before, found, *plain]))
+        wanted.append(found)
+    rows = spark.createDataFrame([*enumerate(texts), (-1, " ".join(plain * 40))], "id long, text string")
+    got = {r["id"]: [texts[r["id"]][s["start"] : s["end"]] for s in r["spans"]] for r in find_private(rows).collect()}
+    assert got[-1] == []
+    assert sum(w in got[i] for i, w in enumerate(wanted)) >= 0.95 * len(wanted)
+    assert sum(len(found) for found in got.values()) <= 1.05 * len(wanted)
+
+
 @pytest.fixture(scope="module")
 def odd_texts():
     rng = random.Random(8)
