@@ -293,7 +293,7 @@ def _term_weights(bundles: dict[int, Bundle]) -> DataFrame:
     table = None
     for i, b in bundles.items():
         coef = b.model.coefficientMatrix.toArray()[:, : b.vocab_size]
-        frame = pd.DataFrame({"index": np.arange(b.vocab_size, dtype=np.int32), f"_coef{i}": list(coef.T)})
+        frame = pd.DataFrame({"index": np.arange(b.vocab_size, dtype=np.int32), f"_coef{i}": coef.T.tolist()})
         weights = b.vocabulary.sparkSession.createDataFrame(frame, f"index INT, _coef{i} ARRAY<DOUBLE>")
         part = b.vocabulary.select("index", "term", F.col("idf").alias(f"_idf{i}")).join(F.broadcast(weights), "index")
         table = part.drop("index") if table is None else table.join(part.drop("index"), "term", "full")

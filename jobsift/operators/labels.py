@@ -112,7 +112,7 @@ def standardize_labels(
         {
             "_orig_label": as_text(label_col),
             "agent_loop_clean_label": as_text(label_col),
-            "agent_loop_clean_intensity": F.regexp_replace(as_text(intensity_col), r"\.0$", ""),
+            "agent_loop_clean_intensity": F.regexp_replace(as_text(intensity_col), r"\.0\z", ""),
             "agent_loop_clean_role": as_text(role_col),
             "agent_loop_clean_notes": reason,
             "_qc_title": as_text(title_col) if title_col in df.columns else F.lit(""),

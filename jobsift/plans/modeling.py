@@ -14,6 +14,7 @@ metric, top-term and scoring queries over the same data train once.
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from jobsift.session import work_path
 from jobsift.sources.tables import read_table, write_csv, write_single_csv, write_table
 
 TRAIN_PARAMS = TrainParams()
+FOREST_PARAMS = TrainParams(kind="forest", num_trees=40, max_depth=10)
 
 # Text columns of the classifier that also sees skills and company context.
 FULL_CONTEXT_COLUMNS = (
@@ -156,18 +158,20 @@ def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_term_document_frequency(spark: SparkSession, root: str, eps: float = 0.0001) -> DataFrame:
     """Approximate document frequency of every term, for vocabulary pruning
-    on very large training sets: lossy counting per partition."""
+    on very large training sets: lossy counting per partition.  A term is
+    listed once two of its documents have been counted for certain."""
     texts = features.document_tokens(training_texts(spark, root).select("model_text"), english_stop_words())
     terms = F.array_distinct(F.col("_terms"))
     est = approx.lossy_document_frequency(texts.select(terms.alias("terms")), "terms", eps)
     upper = F.col("n") * F.lit(0.9) + F.col("n") * F.lit(eps)
-    return est.where((F.col("est_df") >= 2) & (F.col("est_df") <= upper)).select("term", "est_df")
+    return est.where((F.col("counted_df") >= 2) & (F.col("est_df") <= upper)).select("term", "est_df")
 
 
 # ---------------------------------------------------------------------------
 # Training and evaluation
 
 _CACHE: dict[tuple, models.CvResult] = {}
+_FINAL: dict[tuple, models.Bundle] = {}
 
 
 def input_version(spark: SparkSession, root: str) -> tuple:
@@ -178,25 +182,42 @@ def input_version(spark: SparkSession, root: str) -> tuple:
     return tuple(files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
 
 
-def cross_validated(spark: SparkSession, root: str, kind: str) -> models.CvResult:
+def _training_key(spark: SparkSession, root: str, kind: str) -> tuple:
     folder = os.path.abspath(root) if "://" not in root else root
-    key = (spark.sparkContext.applicationId, folder, input_version(spark, root), kind)
+    return (spark.sparkContext.applicationId, folder, input_version(spark, root), kind)
+
+
+def _train(spark: SparkSession, root: str, kind: str, folds: int) -> models.CvResult:
+    if kind == "relevance":
+        return models.train_with_cv(relevance_rows(spark, root), lx.RELEVANCE_LABELS, replace(TRAIN_PARAMS, folds=folds))
+    if kind == "relevance_refit":
+        params = replace(TRAIN_PARAMS, folds=folds)
+        return models.train_with_cv(relevance_rows(spark, root), lx.RELEVANCE_LABELS, params, refit_per_fold=True)
+    params = {"integration": TRAIN_PARAMS, "forest": FOREST_PARAMS}[kind]
+    return models.train_with_cv(
+        integration_rows(spark, root), lx.INTEGRATION_LEVELS, replace(params, folds=folds), structured=True
+    )
+
+
+def cross_validated(spark: SparkSession, root: str, kind: str) -> models.CvResult:
+    """Out-of-fold predictions and the final model of one classifier."""
+    key = _training_key(spark, root, kind)
     if key not in _CACHE:
-        if kind == "relevance":
-            result = models.train_with_cv(relevance_rows(spark, root), lx.RELEVANCE_LABELS, TRAIN_PARAMS)
-        elif kind == "relevance_refit":
-            result = models.train_with_cv(relevance_rows(spark, root), lx.RELEVANCE_LABELS, TRAIN_PARAMS, refit_per_fold=True)
-        elif kind == "integration":
-            result = models.train_with_cv(integration_rows(spark, root), lx.INTEGRATION_LEVELS, TRAIN_PARAMS, structured=True)
-        elif kind == "forest":
-            params = TrainParams(kind="forest", num_trees=40, max_depth=10)
-            result = models.train_with_cv(integration_rows(spark, root), lx.INTEGRATION_LEVELS, params, structured=True)
-        else:
-            raise ValueError(kind)
-        _CACHE[key] = result
+        _CACHE[key] = _train(spark, root, kind, TRAIN_PARAMS.folds)
     return _CACHE[key]
 
 
+def final_model(spark: SparkSession, root: str, kind: str) -> models.Bundle:
+    """The classifier fitted on all training rows: one fit, or none when
+    cross-validation has fitted it in this session."""
+    key = _training_key(spark, root, kind)
+    if key in _CACHE:
+        return _CACHE[key].final
+    if key not in _FINAL:
+        _FINAL[key] = _train(spark, root, kind, 1).final
+    return _FINAL[key]
+
+
 def _oof(result: models.CvResult, truth: str, pred: str, with_title: bool) -> DataFrame:
     cols = ["job_id"] + (["title_for_agent"] if with_title else [])
     if result.oof is None:
@@ -321,7 +342,7 @@ def relevance_gate_errors(spark: SparkSession, root: str) -> DataFrame:
 
 def relevance_top_terms(spark: SparkSession, root: str) -> DataFrame:
     """The 40 highest-coefficient terms per class of the final model."""
-    return models.top_terms(cross_validated(spark, root, "relevance").final, 40)
+    return models.top_terms(final_model(spark, root, "relevance"), 40)
 
 
 def relevance_cv_refit_per_fold(spark: SparkSession, root: str) -> DataFrame:
@@ -372,7 +393,7 @@ def integration_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def integration_top_terms(spark: SparkSession, root: str) -> DataFrame:
     """Twenty most positive and twenty most negative terms per level."""
-    bundle = cross_validated(spark, root, "integration").final
+    bundle = final_model(spark, root, "integration")
     pos = models.top_terms(bundle, 20).withColumn("direction", F.lit("positive"))
     neg = models.top_terms(bundle, 20, negative=True).withColumn("direction", F.lit("negative"))
     return pos.unionByName(neg).select("class", "direction", "rank", "term", "coefficient")
@@ -398,14 +419,14 @@ def integration_forest_fold_metrics(spark: SparkSession, root: str) -> DataFrame
 
 def predict_relevance(spark: SparkSession, root: str) -> DataFrame:
     """Relevance class and probabilities for every scoring request."""
-    bundle = cross_validated(spark, root, "relevance").final
+    bundle = final_model(spark, root, "relevance")
     return models.predict_texts(bundle, requests(spark, root), "request_id")
 
 
 def gated_scoring_batch(spark: SparkSession, root: str) -> DataFrame:
     """Two-stage gate over every scoring request."""
-    rel = cross_validated(spark, root, "relevance").final
-    integ = cross_validated(spark, root, "integration").final
+    rel = final_model(spark, root, "relevance")
+    integ = final_model(spark, root, "integration")
     return models.gated_predict(rel, integ, requests(spark, root))
 
 
@@ -450,8 +471,8 @@ def ranked_from_scores(scored: DataFrame) -> DataFrame:
 def save_models(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """Save both final bundles under ``out``."""
     paths = {"relevance": f"{out}/relevance", "integration": f"{out}/integration"}
-    models.save_bundle(cross_validated(spark, root, "relevance").final, paths["relevance"])
-    models.save_bundle(cross_validated(spark, root, "integration").final, paths["integration"])
+    models.save_bundle(final_model(spark, root, "relevance"), paths["relevance"])
+    models.save_bundle(final_model(spark, root, "integration"), paths["integration"])
     return paths
 
 

@@ -130,8 +130,8 @@ def archive_integration_trend(spark: SparkSession, root: str) -> DataFrame:
     """Share of each AI-integration level, and of rejected postings, among the
     domain postings first listed in each month (UTC)."""
     month = F.date_format(F.timestamp_millis(F.floor("original_listed_time").cast("long")), "yyyy-MM")
-    relevance = modeling.cross_validated(spark, root, "relevance").final
-    integration = modeling.cross_validated(spark, root, "integration").final
+    relevance = modeling.final_model(spark, root, "relevance")
+    integration = modeling.final_model(spark, root, "integration")
     scored = models.gated_predict(
         relevance, integration, filtered_postings(spark, root).withColumn("month", month), key="month"
     )

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 from typing import Sequence
 
@@ -30,8 +31,12 @@ def split_file(content: str | None, columns: Sequence[str]) -> tuple[str | None,
     if not text:
         return "the file is empty", None
     csv.field_size_limit(sys.maxsize)
+    # The reader would end a record at a carriage return of its own, which is
+    # text here; a character that the file lacks stands in for it.
+    alone = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
+    text = re.sub(r"\r(?!\n)", alone, text)
     # A last line of our own: an open quote swallows it.
-    rows = [r for r in csv.reader(io.StringIO(f"{text}\n{END}", newline="")) if r]
+    rows = [[v.replace(alone, "\r") for v in r] for r in csv.reader(io.StringIO(f"{text}\n{END}", newline="")) if r]
     if rows.pop() != [END]:
         return "a quote never closes", None
     if not rows:

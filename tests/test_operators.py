@@ -5,6 +5,7 @@ import math
 import os
 import tempfile
 
+import pyarrow as pa
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -113,6 +114,23 @@ def test_lossy_document_frequency_bounds(spark):
             assert est[term][1] == n
 
 
+def test_term_of_one_document_is_never_counted_twice(spark):
+    # every partition is longer than a bucket, so each forgets and may have missed terms
+    docs = [([f"once{i}", "common"],) for i in range(3000)]
+    df = spark.createDataFrame(docs, "terms ARRAY<STRING>").repartition(3)
+    got = {r.term: r for r in approx.lossy_document_frequency(df, "terms", 0.002).collect()}
+    assert got["common"].counted_df == 3000
+    assert all(r.counted_df == 1 for t, r in got.items() if t != "common")
+
+
+def test_lossy_counter_memory_does_not_grow_with_the_stream():
+    counter, most = approx.LossyCounter(0.01), 0
+    for at in range(0, 50_000, 50):
+        counter.add(pa.array([[f"rare{i}", f"word{i % 7}"] for i in range(at, at + 50)]))
+        most = max(most, len(counter.counts))
+    assert most <= 107 and counter.counts["word3"] == len(range(3, 50_000, 7))
+
+
 def test_approx_top_matches_exact_on_small_input(spark):
     rows = [(f"title {i % 17}" if i % 5 else f"title {i % 3}",) for i in range(2000)]
     df = spark.createDataFrame(rows, "title STRING")

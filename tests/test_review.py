@@ -6,10 +6,12 @@ import os
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobsift.ml import models
 from jobsift.ml.features import VocabularyParams, with_model_text
 from jobsift.plans import labeling, modeling, review
+from jobsift.sources.batch_files import batch_records
 from jobsift.sources.tables import MissingTableError
 
 # Made-up batch files: reordered, short, broken and resent ones.
@@ -43,6 +45,14 @@ def test_batch_files_merge(spark, tmp_path):
         labeling.run_file_merge(spark, files.limit(0), str(tmp_path / "none"))
 
 
+def test_lone_carriage_return_is_text(spark):
+    # made-up file: only LF and CRLF end a record
+    content = 'job_id,title\r\n1,x\ry\n2,"a\rb\r\nc"\r\n3,end\r'
+    files = spark.createDataFrame([("batch_1.csv", content)], "file_name string, content string")
+    schema = StructType.fromDDL("job_id long, title string")
+    assert {r.job_id: r.title for r in batch_records(files, schema).collect()} == {1: "x\ry", 2: "a\rb\r\nc", 3: "end\r"}
+
+
 def test_scores_equal_those_of_the_fitted_model(spark, small_root):
     bundle = modeling.cross_validated(spark, small_root, "integration").final
     texts = with_model_text(modeling.requests(spark, small_root), ("title", "description"))

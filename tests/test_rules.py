@@ -68,6 +68,16 @@ def test_label_correction(spark):
     assert audit[("Core", "Exclude")].exclude_rule_rows == 1
 
 
+def test_only_a_trailing_decimal_zero_leaves_the_intensity(spark):
+    given = ["2.0", "2.0\n", "1.05", "2.0.0", None]
+    df = spark.createDataFrame(
+        [(i, "Adjacent", v, "role") for i, v in enumerate(given)],
+        "job_id BIGINT, agent_loop_final_label STRING, agent_loop_final_intensity STRING, agent_loop_final_role STRING",
+    )
+    got = [r.agent_loop_clean_intensity for r in labels.clean_labels(df).orderBy("job_id").collect()]
+    assert got == ["2", "2.0\n", "1.05", "2.0", ""]
+
+
 def test_label_aliases_required(spark):
     df = spark.createDataFrame([(1, "Core")], "job_id BIGINT, final_label STRING")
     try:
