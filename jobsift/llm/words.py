@@ -87,12 +87,12 @@ class Words:
     offsets: np.ndarray  # word index at which each text begins, and the total
 
 
-def _pieces(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def _pieces(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = IS_WORD) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Begin and end of each piece, with the starts and ends of the words in it."""
     begin, total = 0, len(data)
     while begin < total:
-        end = _cut(data, begin, total)
-        word = IS_WORD[data[begin:end]]
+        end = _cut(data, begin, total, inside)
+        word = inside[data[begin:end]]
         first, last = word.copy(), word.copy()
         first[1:] &= ~word[:-1]
         last[:-1] &= ~word[1:]
@@ -103,11 +103,12 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, n
         begin = end
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """Find and hash the words of every text.  ``lower`` reads A-Z as a-z."""
+def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, inside: np.ndarray = IS_WORD) -> Words:
+    """Find and hash the words of every text.  ``lower`` reads A-Z as a-z;
+    ``inside`` tells for each byte whether words hold it."""
     values = _LOWER_VALUES if lower else _BYTE_VALUES
     hashes, starts, ends = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for begin, end, s, e in _pieces(data, offsets):
+    for begin, end, s, e in _pieces(data, offsets, inside):
         up, down = _BYTE_POWERS.get(end - begin + 1)
         sums = np.zeros(end - begin + 1, dtype=np.uint64)
         np.cumsum(values[data[begin:end]] * up[:-1], out=sums[1:])
@@ -229,14 +230,14 @@ def join_ranges(
     )
 
 
-def _cut(data: np.ndarray, begin: int, total: int) -> int:
+def _cut(data: np.ndarray, begin: int, total: int, inside: np.ndarray = IS_WORD) -> int:
     """The end of the piece that starts at ``begin``: after a separator."""
     end = begin + PIECE_BYTES
     if end >= total:
         return total
     step = 4096
     while end < total:
-        gap = np.flatnonzero(~IS_WORD[data[end : end + step]])
+        gap = np.flatnonzero(~inside[data[end : end + step]])
         if len(gap):
             return end + int(gap[0]) + 1
         end += step
