@@ -42,6 +42,7 @@ MOST_SMALL = 10
 LIST_COST = 8  # of listing and checking a shingle, against one enumerated subset
 POSTINGS_EACH = 1 << 20
 MOST_SENT = 2_000_000
+SHARE = 64  # pairs with one text that are judged together
 
 POSTING = {"hash": "uint64", "doc": "int64", "size": "int32", "rest": "int32", "tag": "int16"}
 MEMBER = {"hash": "uint64", "doc": "int64", "size": "int32", "rest": "int32", "part": "int64"}
@@ -290,24 +291,114 @@ def _candidate_pairs(lists: DataFrame, rule: Similarity, groups: int, rest: bool
     )
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
-    """The pairs whose sets reach the similarity."""
-    sets = stage(_with_shingles(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), rule), "candidate-sets")
+def _short(found: np.ndarray) -> np.ndarray:
+    """The distinct first halves of sorted hashes."""
+    half = (found >> np.uint64(32)).astype(np.uint32)
+    return half[np.r_[True, half[1:] != half[:-1]]] if len(half) else half
+
+
+def _shared(x: np.ndarray, y: np.ndarray) -> int:
+    both = np.sort(np.concatenate([x, y]), kind="stable")
+    return int((both[1:] == both[:-1]).sum())
+
+
+def judge(x: np.ndarray, n: int, y: np.ndarray, m: int, rule: Similarity) -> bool | None:
+    """Whether sets of n and m shingles link, told by the distinct first halves of
+    their hashes; None if only whole hashes can tell.
+
+    Halves that two shingles share by chance raise the count, so it can rule a
+    link out for certain.  A link is taken as proved if it would hold without
+    sixteen times the expected number of such halves, and two more."""
+    shared = _shared(x, y)
+    if not rule.linked(min(shared + min(n - len(x), m - len(y)), n, m), n, m):
+        return False
+    return True if rule.linked(shared - 2 - (n * m >> 28), n, m) else None
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, rule: Similarity, groups: int) -> DataFrame:
+    """The pairs whose sets reach the similarity.
+
+    Pairs with the same first text are judged together, in shares if there are
+    many.  A set travels once to each share that needs it, as half hashes; the
+    few pairs at the very edge are compared again on whole ones."""
+    many = pairs.groupBy("a").agg(F.ceil(F.count("*") / SHARE).alias("shares")).where("shares > 1")
+    dealt = pairs.join(many, "a", "left").select("a", "b", F.pmod(F.xxhash64("b"), F.coalesce("shares", F.lit(1))).alias("share"))
+    roles = dealt.select(F.col("b").alias("id"), "a", "share").unionByName(dealt.select(F.col("a").alias("id"), "a", "share").distinct())
+    places = stage(roles.groupBy("id").agg(F.collect_list(F.struct("a", "share")).alias("places")), "wanted")
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = batch["places"]
+            first, inner = places.offsets.to_numpy(), places.values
+            a, share = inner.field("a").to_numpy(), inner.field("share").to_numpy()
+            for row, found in _sets(batch, rule):
+                here = slice(first[row], first[row + 1])
+                n = first[row + 1] - first[row]
+                yield pa.record_batch({
+                    "bucket": (mix(a[here].view(np.uint64)) + share[here].view(np.uint64)) % np.uint64(groups),
+                    "a": a[here], "share": share[here], "id": np.repeat(batch["id"][row].as_py(), n),
+                    "size": np.repeat(len(found), n), "halves": pa.array([_short(found).tobytes()] * n, pa.binary()),
+                }).cast(_SENT)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [b for b in batches if len(b)]
+        a, share, ids, size = (np.concatenate([b[c].to_numpy() for b in held]) for c in ("a", "share", "id", "size"))
+        halves = [np.frombuffer(h.as_buffer(), np.uint32) for b in held for h in b["halves"]]
+        order = np.lexsort((ids != a, share, a))
+        out = []
+        for i, j in zip(*_runs(mix(a[order].view(np.uint64)) + share[order].view(np.uint64)), strict=True):
+            members = order[i:j]
+            own = ids[members] == a[members]
+            for x in members[own]:
+                for y in members[~own]:
+                    told = judge(halves[x], int(size[x]), halves[y], int(size[y]), rule)
+                    if told is not False:
+                        out.append((int(ids[x]), int(ids[y]), told is True))
+        yield pa.RecordBatch.from_pylist([dict(zip(_JUDGED.names, row, strict=True)) for row in out], _JUDGED)
+
+    judged = stage(
+        _wanted(texts, places).mapInArrow(send, "bucket long, a long, share long, id long, size long, halves binary")
+        .groupBy("bucket").applyInArrow(compare, "a long, b long, sure boolean"),
+        "judged-pairs",
+    )
+    return judged.where("sure").select("a", "b").unionByName(_compared(judged.where("not sure").select("a", "b"), texts, rule))
+
+
+_SENT = pa.schema([*[(c, pa.int64()) for c in ("bucket", "a", "share", "id", "size")], ("halves", pa.binary())])
+_JUDGED = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("sure", pa.bool_())])
+
+
+def _compared(pairs: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """The pairs that link, by whole hashes of their sets."""
+    wanted = stage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "wanted")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [found.tobytes() for _, found in _sets(batch, rule)]
+            yield pa.record_batch([batch["id"], pa.array(sets, pa.binary())], names=["id", "shingles"])
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = np.zeros(len(batch), dtype=bool)
             for i, (x, y) in enumerate(zip(batch["x"], batch["y"], strict=True)):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([x, y]), kind="stable")
-                keep[i] = rule.linked(int((both[1:] == both[:-1]).sum()), len(x), len(y))
+                keep[i] = rule.linked(_shared(x, y), len(x), len(y))
             yield pa.record_batch([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(keep))
 
+    sets = stage(_wanted(texts, wanted).mapInArrow(read, "id long, shingles binary"), "edge-sets")
     right = pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
     both = right.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
     return both.select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
 
 
+def _wanted(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """The texts with an id among the given rows, and those rows' columns.
+
+    So many ids as are known to fit go to every task; with more of them the
+    texts are shuffled."""
+    return texts.join(F.broadcast(rows) if rows.count() <= MOST_SENT else rows, "id")
+
+
 def near_copy_groups(
     docs: DataFrame, rule: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -351,7 +442,7 @@ def near_copy_groups(
     links = listed.where("a is not null").select("a", "b").unionByName(copies)
 
     first = stage(_candidate_pairs(lists.withColumn("part", F.lit(0).cast("long")), rule, groups, rest=False), "pairs")
-    links = stage(links.unionByName(_verified(first, texts, rule)), "links")
+    links = stage(links.unionByName(_verified(first, texts, rule, groups)), "links")
 
     parts = connected_components(links)
     placed = lists.join(parts, lists["doc"] == parts["node"], "left").select(
@@ -359,7 +450,7 @@ def near_copy_groups(
     )
     more = stage(_candidate_pairs(placed, rule, groups, rest=True), "pairs")
     if not more.isEmpty():
-        more = stage(_verified(more, texts, rule), "links")
+        more = stage(_verified(more, texts, rule, groups), "links")
         parts = connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     return (
         sizes.join(parts, sizes["id"] == parts["node"], "left")
@@ -368,23 +459,6 @@ def near_copy_groups(
     )
 
 
-def _with_shingles(texts: DataFrame, wanted: DataFrame, rule: Similarity) -> DataFrame:
-    """Shingle sets of the texts with the wanted ids.
-
-    So many ids as are known to fit go to every task; with more of them the
-    texts are shuffled."""
-    wanted = stage(wanted, "wanted")
-    if wanted.count() <= MOST_SENT:
-        wanted = F.broadcast(wanted)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [found.tobytes() for _, found in _sets(batch, rule)]
-            yield pa.record_batch([batch["id"], pa.array(sets, pa.binary())], names=["id", "shingles"])
-
-    return texts.join(wanted, "id", "left_semi").mapInArrow(run, "id long, shingles binary")
-
-
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-copy group of every document."""
     return near_copy_groups(table(spark, folder, "documents"))

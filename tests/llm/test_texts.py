@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -10,7 +11,7 @@ from jobsift.llm.bytebpe import ByteBpe, code_point_kinds, decode_texts, encode_
 from jobsift.llm.lines import drop_repeated_lines
 from jobsift.llm.passages import drop_repeated_passages
 from jobsift.llm.private import find_private, pattern_spans
-from jobsift.llm.shingles import Similarity, near_copy_groups, small_boundary
+from jobsift.llm.shingles import Similarity, _short, judge, near_copy_groups, small_boundary
 from jobsift.llm.tokencount import count_tokens
 from jobsift.llm.words import text_buffers
 
@@ -86,6 +87,19 @@ def test_near_copies(docs):
     assert got == {i * 3: (len(s), root[i] * 3) for i, s in enumerate(sets)}
 
 
+def test_half_hashes_never_misjudge_a_pair():
+    rng, rule = np.random.default_rng(6), Similarity()
+    told = set()
+    for n in (1, 5, 40, 600, 5000):
+        for shared in {int(n * f) for f in (0.5, 0.83, 0.857, 0.86, 0.9, 1)}:
+            both = rng.integers(0, 1 << 63, 2 * n, dtype=np.uint64) * np.uint64(2)
+            x, y = np.sort(both[:n]), np.sort(both[n - shared : 2 * n - shared])
+            got = judge(_short(x), n, _short(y), n, rule)
+            told.add(got)
+            assert got is None or got == rule.linked(shared, n, n)
+    assert told == {True, False, None}
+
+
 def test_boundary_follows_the_cost():
     rule = Similarity()
     assert small_boundary({1: 100}, rule) >= 1
