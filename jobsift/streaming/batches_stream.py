@@ -1,100 +1,90 @@
-"""Incremental upsert of labeled batch rows into the merged label table.
-
-Each micro-batch is merged into the stored table keyed by ``job_id`` (null
-ids form one key): a stored row is replaced only by a row that comes later
-in file-name-then-position order, whatever the arrival time, so the final
-table equals a one-shot merge of all rows.
-
-The stored table is split into hash buckets of ``job_id`` and versioned by
-micro-batch id.  Batch ``b`` rewrites only the buckets its rows touch: for
-each, it merges the bucket's newest version older than ``b`` with the new
-rows and writes them under version ``b``.  Readers take every bucket from
-its newest version.  A batch replayed after a restart recomputes the same
-version from the same inputs, and a version whose write never committed is
-invisible (its files stay in a temporary folder).
+"""Labeled batches as they arrive.
+
+* :func:`upsert_stream` keeps the last label per posting from a stream of
+  labeled rows.
+* :func:`take_deliveries` reads whole batch files, merges the readable ones,
+  puts the others in quarantine and keeps a register of all of them.
+
+A stored row is replaced only by one that comes later in the order of file
+name and position, whatever the arrival time, so the result equals a one-shot
+merge of everything.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from jobsift.operators.labels import merge_batches
 from jobsift.session import work_path
-from jobsift.sources.schemas import LABELED_BATCHES
-from jobsift.streaming.common import file_stream, run_to_completion
-
-# Hash buckets of the stored table; a micro-batch rewrites only the buckets
-# it touches.
-BUCKETS = 64
-
-STORED_SCHEMA = StructType(
-    LABELED_BATCHES.fields
-    + [StructField("version", LongType(), True), StructField("bucket", IntegerType(), True)]
-)
-
-
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64(F.col("job_id")), F.lit(BUCKETS)).cast("int")
-
-
-def _version_path(table: str, version: int) -> str:
-    return f"{table.rstrip('/')}/version={int(version)}"
-
+from jobsift.sources.batch_files import PROBLEMS, file_records, parsed_files
+from jobsift.sources.schemas import BATCH_FILE_RECORDS, BATCH_FILES, LABELED_BATCHES, columns
+from jobsift.streaming.common import arrivals_in_order, file_stream, read_output, run_to_completion, write_batch
+from jobsift.streaming.runs import RunTable
 
-def _stored(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(STORED_SCHEMA).parquet(table)
-    except AnalysisException:
-        return None
-
-
-def read_current(spark: SparkSession, table: str, before: int | None = None, buckets=None) -> DataFrame | None:
-    """The stored rows as of the newest version older than ``before`` (all
-    versions when None), optionally only for some buckets."""
-    stored = _stored(spark, table)
-    if stored is None:
-        return None
-    if before is not None:
-        stored = stored.where(F.col("version") < before)
-    if buckets is not None:
-        stored = stored.where(F.col("bucket").isin(list(buckets)))
-    latest = stored.select("bucket", "version").distinct().groupBy("bucket").agg(F.max("version").alias("version"))
-    # At most one row per bucket: a proven bound for the broadcast.
-    return stored.join(F.broadcast(latest), ["bucket", "version"]).select(*LABELED_BATCHES.fieldNames())
-
-
-def upsert_batch(spark: SparkSession, batch: DataFrame, table: str, batch_id: int) -> None:
-    """Merge one micro-batch into the touched buckets as version ``batch_id``."""
-    rows = batch.select(*LABELED_BATCHES.fieldNames()).withColumn("bucket", _bucket())
-    touched = [r[0] for r in rows.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    previous = read_current(spark, table, before=batch_id, buckets=touched)
-    combined = rows.drop("bucket")
-    if previous is not None:
-        combined = previous.unionByName(combined)
-    merged = merge_batches(combined).withColumn("bucket", _bucket())
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(_version_path(table, batch_id))
+DELIVERED_ROWS = StructType([*BATCH_FILE_RECORDS.fields, *columns("source_batch_file STRING, row_in_file INT").fields])
+REGISTER = columns("file_name STRING, reason STRING, records BIGINT")
 
 
 def upsert_stream(spark: SparkSession, root: str, table: str, checkpoint: str) -> DataFrame:
-    """Stream labeled batch rows under ``root`` into the versioned table and
-    return its newest version once all available input is merged."""
+    """Merge the labeled rows arriving under ``root`` into the stored table and
+    return it once all available input is merged."""
+    stored = RunTable(spark, table, LABELED_BATCHES, merge_batches)
     writer = (
         file_stream(spark, root, "labeled_batches", LABELED_BATCHES)
-        .writeStream.foreachBatch(lambda df, batch_id: upsert_batch(spark, df, table, batch_id))
+        .writeStream.foreachBatch(stored.upsert)
         .option("checkpointLocation", checkpoint)
     )
     run_to_completion(writer)
-    current = read_current(spark, table)
-    return spark.createDataFrame([], LABELED_BATCHES) if current is None else current
+    return stored.read()
 
 
 def upsert_labeled_batches(spark: SparkSession, root: str) -> DataFrame:
-    """The merged label table maintained incrementally from the batch stream,
-    in a fresh run under the shared folder."""
+    """The merged label table, kept up to date from the batch rows in the order
+    they were labeled; a fresh run under the shared folder."""
     base = work_path(spark, "label-upsert")
-    return upsert_stream(spark, root, f"{base}/table", f"{base}/checkpoint")
+    arrivals = arrivals_in_order(spark, root, "labeled_batches", "labeled_at", f"{base}/arrivals")
+    return upsert_stream(spark, arrivals, f"{base}/table", f"{base}/checkpoint")
+
+
+def take_deliveries(spark: SparkSession, root: str, out: str, checkpoint: str) -> DataFrame:
+    """Take in the batch files arriving under ``root`` and return the register.
+
+    Under ``out`` are the merged rows, the unreadable files with their content
+    and the register of deliveries.  An unreadable file counts as replaced once
+    a readable one has its name with '_resent' before '.csv'.
+    """
+    merged = RunTable(spark, f"{out}/merged", DELIVERED_ROWS, merge_batches)
+
+    def take(files: DataFrame, batch_id: int) -> None:
+        parsed = parsed_files(files, BATCH_FILE_RECORDS).persist()
+        merged.upsert(file_records(parsed.where("problem IS NULL"), BATCH_FILE_RECORDS), batch_id)
+        reason = F.element_at(F.create_map(*[F.lit(x) for pair in PROBLEMS.items() for x in pair]), F.col("problem"))
+        register = parsed.select("file_name", reason.alias("reason"), F.size("records").cast("long").alias("records"))
+        register = register.withColumn("records", F.when(F.col("reason").isNull(), F.col("records")))
+        broken = files.join(register.where("reason IS NOT NULL").select("file_name", "reason"), "file_name")
+        write_batch(broken, f"{out}/quarantine", batch_id)
+        write_batch(register, f"{out}/register", batch_id)
+        parsed.unpersist()
+
+    run_to_completion(
+        file_stream(spark, root, "batch_files", BATCH_FILES).writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
+    )
+    register = read_output(spark, f"{out}/register", REGISTER)
+    kept = merged.read().groupBy(F.col("source_batch_file").alias("file_name")).agg(F.count("*").alias("rows_kept"))
+    resent = register.where("reason IS NULL AND file_name LIKE '%\\_resent.csv'").select(
+        F.regexp_replace("file_name", r"_resent\.csv\z", ".csv").alias("file_name"), F.lit(True).alias("resent")
+    )
+    status = F.when(F.col("reason").isNull(), "merged").when(F.col("resent"), "replaced").otherwise("quarantined")
+    return register.join(kept, "file_name", "left").join(resent, "file_name", "left").select(
+        "file_name", status.alias("status"), "reason", "records", F.coalesce("rows_kept", F.lit(0)).alias("rows_kept")
+    )
+
+
+def batch_delivery_stream(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every delivered batch file: merged, in quarantine or
+    replaced, with its records and how many of them the merged table keeps."""
+    base = work_path(spark, "batch-deliveries")
+    arrivals = arrivals_in_order(spark, root, "batch_files", "file_name", f"{base}/arrivals", slices=3)
+    return take_deliveries(spark, arrivals, f"{base}/out", f"{base}/checkpoint")

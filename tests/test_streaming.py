@@ -4,13 +4,16 @@ resume without loss or duplicates."""
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import oracle
 from jobsift.operators.labels import merge_batches
-from jobsift.streaming import batches_stream, scoring_stream
-from jobsift.plans import curation
+from jobsift.plans import curation, labeling
+from jobsift.sources.schemas import LABELED_BATCHES, SCORING_REQUESTS
+from jobsift.streaming import batches_stream, runs, scoring_stream
+from jobsift.streaming.common import arrivals_in_order, file_stream, run_to_completion
 
 
 def _rows(df):
@@ -50,3 +53,91 @@ def test_candidate_stream_equals_batch(spark, data_root):
     got = scoring_stream.stream_candidate_scoring(spark, root)
     want = curation.score_candidate_pools(spark, root).select(*scoring_stream.CANDIDATE_COLUMNS)
     assert _rows(got) == _rows(want)
+
+
+def test_runs_cover_every_batch_once():
+    for done in range(1, 200):
+        covered = [b for level, last in runs.current_runs(done, 3) for b in range(last - 3**level + 1, last + 1)]
+        assert covered == list(range(done))
+
+
+def _label(job, file, at, label):
+    return (file, at, job, 1, label, None, None, None)
+
+
+def test_run_table_writes_in_proportion_and_drops_old_runs(spark):
+    path = tempfile.mkdtemp(prefix="jobsift-runs-")
+    table = runs.RunTable(spark, path, LABELED_BATCHES, merge_batches, fanout=2)
+    everything = []
+    for batch in range(5):
+        rows = [_label(job, f"batch_{9 - batch}.csv", job + 1, f"label {batch}") for job in range(batch, batch + 3)]
+        everything += rows
+        table.upsert(spark.createDataFrame(rows, LABELED_BATCHES), batch)
+    assert _rows(table.read()) == _rows(merge_batches(spark.createDataFrame(everything, LABELED_BATCHES)))
+    assert spark.read.parquet(f"{path}/runs/level=0/last=4").count() == 3
+    assert not os.path.exists(f"{path}/runs/level=0/last=0") and not os.path.exists(f"{path}/runs/level=1/last=1")
+
+
+def test_batch_stopped_before_its_manifest_is_replayed(spark, monkeypatch):
+    path = tempfile.mkdtemp(prefix="jobsift-runs-")
+    first, second = ([_label(j, "batch_1.csv", j, w) for j in jobs] for jobs, w in (((1, 2), "a"), ((2, 3), "a")))
+    runs.RunTable(spark, path, LABELED_BATCHES, merge_batches).upsert(spark.createDataFrame(first, LABELED_BATCHES), 0)
+    stopped = runs.RunTable(spark, path, LABELED_BATCHES, merge_batches)
+    monkeypatch.setattr(runs, "current_runs", lambda *a: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        stopped.upsert(spark.createDataFrame(second, LABELED_BATCHES), 1)
+    monkeypatch.undo()
+    again = runs.RunTable(spark, path, LABELED_BATCHES, merge_batches)
+    assert {r.job_id for r in again.read().collect()} == {1, 2}
+    again.upsert(spark.createDataFrame(second, LABELED_BATCHES), 1)
+    assert sorted(r.job_id for r in again.read().collect()) == [1, 2, 3]
+
+
+def test_only_a_missing_table_counts_as_empty(spark):
+    path = tempfile.mkdtemp(prefix="jobsift-runs-")
+    assert runs.RunTable(spark, f"{path}/none", LABELED_BATCHES, merge_batches).read().count() == 0
+    os.makedirs(f"{path}/manifests")
+    with open(f"{path}/manifests/part-0.parquet", "w") as f:
+        f.write("not a table")
+    with pytest.raises(Exception):
+        runs.RunTable(spark, path, LABELED_BATCHES, merge_batches).read().count()
+
+
+def test_rows_arrive_in_order_and_in_several_batches(spark, data_root):
+    root = os.path.join(data_root, "odd")
+    out = tempfile.mkdtemp(prefix="jobsift-arrivals-")
+    arrivals_in_order(spark, root, "scoring_requests", "received_at", out)
+    seen = []
+    writer = file_stream(spark, out, "scoring_requests", SCORING_REQUESTS).writeStream.foreachBatch(
+        lambda df, _: seen.append(df.agg(F.min("received_at"), F.max("received_at"), F.count("*")).first())
+    )
+    run_to_completion(writer.option("checkpointLocation", f"{out}/checkpoint"))
+    assert len(seen) > 2 and sum(s[2] for s in seen) == spark.read.parquet(f"{root}/scoring_requests.parquet").count()
+    assert all(a[1] < b[0] for a, b in zip(seen, seen[1:]))
+
+
+def test_deliveries_are_merged_quarantined_or_replaced(spark):
+    # made-up batch files; the second delivery resends a broken one
+    first = [
+        ("batch_1.csv", "job_id,title\n1,a\n2,b\n  \n"), ("batch_2.csv", 'job_id,title\n3,"open\n'),
+        ("batch_3.csv", "job_id\n4,too,many\n"), ("batch_4.csv", "\ufeff \n"), ("batch_5.csv", "job_id,title\n"),
+    ]
+    second = [("batch_2_resent.csv", "title,job_id\nc,3\nd,2\n")]
+    root, base = tempfile.mkdtemp(prefix="jobsift-files-"), tempfile.mkdtemp(prefix="jobsift-deliveries-")
+    for files in (first, second):  # the second call resumes from the checkpoint of the first
+        spark.createDataFrame(files, "file_name string, content string").coalesce(1).write.mode("append").parquet(f"{root}/batch_files.parquet")
+        got = {r[0]: tuple(r)[1:] for r in batches_stream.take_deliveries(spark, root, base, f"{base}/checkpoint").collect()}
+    assert got == {
+        "batch_1.csv": ("merged", None, 2, 1), "batch_2.csv": ("replaced", "open quote", None, 0),
+        "batch_3.csv": ("quarantined", "too many fields", None, 0), "batch_4.csv": ("quarantined", "empty", None, 0),
+        "batch_5.csv": ("merged", None, 0, 0), "batch_2_resent.csv": ("merged", None, 2, 2),
+    }
+    assert {r.file_name for r in spark.read.parquet(f"{base}/quarantine").collect()} == {"batch_2.csv", "batch_3.csv", "batch_4.csv"}
+
+
+def test_deliveries_keep_what_a_single_merge_keeps(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    got = batches_stream.batch_delivery_stream(spark, root).collect()
+    merged = labeling.merge_batch_files(spark, root).groupBy("source_batch_file").count().collect()
+    assert {r.file_name: r.rows_kept for r in got if r.rows_kept} == {r[0]: r[1] for r in merged}
+    assert len(got) == spark.read.parquet(f"{root}/batch_files.parquet").count()
