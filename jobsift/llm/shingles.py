@@ -445,7 +445,9 @@ def near_copy_groups(
     links = stage(links.unionByName(_verified(first, texts, rule, groups)), "links")
 
     parts = connected_components(links)
-    placed = lists.join(parts, lists["doc"] == parts["node"], "left").select(
+    # lists are the larger side by far, and stay where they are if the texts with links are known to fit every task
+    nodes = F.broadcast(parts) if parts.count() <= MOST_SENT else parts
+    placed = lists.join(nodes, lists["doc"] == nodes["node"], "left").select(
         "hash", "doc", "size", "rest", F.coalesce("component", "doc").alias("part")
     )
     more = stage(_candidate_pairs(placed, rule, groups, rest=True), "pairs")
