@@ -155,8 +155,9 @@ def train_with_cv(
     ``rows`` has job_id, the text columns and ``label``.  The vocabulary and
     idf are fit once on all rows (``refit_per_fold`` fits them on each
     training split instead, and fits no final model).  ``oof`` has one row per
-    input row with ``fold``, ``predicted_label`` and ``label_probability``, the
-    probability given to the row's own label; it is None when the smallest
+    input row with ``fold``, ``predicted_label``, ``label_probability`` (the
+    probability given to the row's own label) and ``top_probability`` (that of
+    the prediction); it is None when the smallest
     class is too small for two folds.
     """
     spark = rows.sparkSession
@@ -189,14 +190,15 @@ def train_with_cv(
                 for part in (train, test)
             )
         model = fit(train, classes, params, evaluation.class_counts(train))
-        pred = predict_with(model, test, classes, "predicted_label", "_p").withColumn(
-            "label_probability", F.element_at("_p", F.col("label"))
-        )
+        pred = predict_with(model, test, classes, "predicted_label", "_p").withColumns({
+            "label_probability": F.element_at("_p", F.col("label")),
+            "top_probability": F.element_at("_p", F.col("predicted_label")),
+        })
         # Materialise this fold's predictions in the shared checkpoint folder
         # while the other folds are still fitting, so the cached training
         # tables can be released afterwards.
         done = pred.select(
-            "job_id", *text_columns, "label", "fold", "predicted_label", "label_probability"
+            "job_id", *text_columns, "label", "fold", "predicted_label", "label_probability", "top_probability"
         ).checkpoint(eager=True)
         if refit_per_fold:
             fold_vocab.unpersist()

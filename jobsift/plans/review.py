@@ -5,6 +5,9 @@ anything, and how the models do on later postings and on the whole archive.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,6 +93,81 @@ def suspect_labels(spark: SparkSession, root: str) -> DataFrame:
 # Models
 
 
+def calibrated(oof: DataFrame) -> DataFrame:
+    """Out-of-fold predictions with ``confidence``: how often predictions of a
+    similar ``top_probability`` were right in the other folds, by isotonic
+    regression."""
+    rows = oof.withColumn("_right", (F.col("label") == F.col("predicted_label")).cast("double"))
+    isotonic = IsotonicRegression(featuresCol="top_probability", labelCol="_right", predictionCol="confidence")
+    folds = [r[0] for r in rows.select("fold").distinct().orderBy("fold").collect()]
+    parts = [isotonic.fit(rows.where(F.col("fold") != i)).transform(rows.where(F.col("fold") == i)) for i in folds]
+    return reduce(DataFrame.unionByName, parts).drop("_right")
+
+
+def run_confidence_job(spark: SparkSession, root: str, out: str, mode: str = "errorifexists") -> dict[str, str]:
+    """Batch job: write the calibrated predictions, the calibration for the
+    final relevance model, and stated against observed shares per tenth of
+    confidence, before and after.  Writes nothing if cross-validation was skipped."""
+    oof = modeling.cross_validated(spark, root, "relevance").oof
+    if oof is None:
+        return {}
+    paths = {n: f"{out.rstrip('/')}/{n}" for n in ("predictions", "calibration", "shares")}
+    rows = calibrated(oof).select(
+        "job_id", F.col("label").alias("true_label"), "predicted_label", F.col("top_probability").alias("raw_confidence"), "confidence"
+    )
+    write_table(rows, paths["predictions"], mode=mode)
+    written = spark.read.parquet(paths["predictions"])
+    right = (F.col("true_label") == F.col("predicted_label")).cast("double")
+    final = IsotonicRegression(featuresCol="raw_confidence", labelCol="_right").fit(written.withColumn("_right", right))
+    writer = final.write()
+    (writer.overwrite() if mode == "overwrite" else writer).save(paths["calibration"])
+    stated = F.inline(F.array(*[F.struct(F.lit(n).alias("measure"), F.col(n).alias("stated")) for n in ("raw_confidence", "confidence")]))
+    shares = written.select(right.alias("right"), stated).groupBy("measure", F.least(F.floor(F.col("stated") * 10), F.lit(9)).alias("tenth"))
+    write_single_csv(shares.agg(F.count("*").alias("rows"), F.avg("stated").alias("stated"), F.avg("right").alias("observed")), paths["shares"], mode)
+    return paths
+
+
+def calibrated_confidence(spark: SparkSession, root: str) -> DataFrame:
+    """Each training row's out-of-fold prediction with the stated probability
+    and the chance that such a prediction is right."""
+    paths = run_confidence_job(spark, root, work_path(spark, "calibrated-confidence"))
+    if not paths:
+        return spark.createDataFrame(
+            [], "job_id BIGINT, true_label STRING, predicted_label STRING, raw_confidence DOUBLE, confidence DOUBLE"
+        )
+    return spark.read.parquet(paths["predictions"])
+
+
+def run_next_round(spark: SparkSession, root: str, out: str, size: int = 40, mode: str = "errorifexists") -> dict[str, str]:
+    """Batch job: write the next labeling round as one table and as one folder
+    for each batch of ``size`` jobs."""
+    reviews = labels.clean_labels(read_table(spark, root, "agent_reviews"))
+    done = reviews.where(_valid("agent_loop_clean_label")).select("job_id").distinct()
+    jobs = filtered_postings(spark, root).select("job_id").distinct().join(done, "job_id", "left_anti")
+    posting = F.struct("listed_time", "description", "title")
+    latest = (
+        read_table(spark, root, "postings").join(jobs, "job_id", "left_semi")
+        .groupBy("job_id").agg(F.max(posting).alias("_row")).select("job_id", "_row.title", "_row.description")
+    )
+    scored = models.predict_texts(modeling.final_model(spark, root, "relevance"), latest, "job_id").select(
+        "job_id", F.col("prediction").alias("predicted_label"), F.array_max(F.map_values("probabilities")).alias("top_probability")
+    )
+    ranked = sequence_rows(latest.join(scored, "job_id"), ["top_probability", "job_id"], rank_col="labeling_rank")
+    paths = {n: f"{out.rstrip('/')}/{n}" for n in ("round", "batches")}
+    number = (F.floor((F.col("labeling_rank") - 1) / size) + 1).cast("long")
+    columns = ("job_id", "title", "description", "predicted_label", "top_probability", "labeling_rank")
+    write_table(ranked.select(*columns, number.alias("batch_number")), paths["round"], mode=mode)
+    rows = spark.read.parquet(paths["round"])
+    rows.repartition("batch_number").write.mode(mode).partitionBy("batch_number").parquet(paths["batches"])
+    return paths
+
+
+def next_labeling_round(spark: SparkSession, root: str) -> DataFrame:
+    """All domain postings without a valid label, those the relevance model is
+    least sure of first, in batches of forty."""
+    return spark.read.parquet(run_next_round(spark, root, work_path(spark, "labeling-round"))["round"])
+
+
 def out_of_time_predictions(rows: DataFrame, postings: DataFrame, start: str = HOLDOUT_FROM) -> DataFrame:
     """Predictions for the training rows first listed from ``start`` (UTC) on, by
     a classifier fitted on the earlier ones alone.  Rows without a posting are

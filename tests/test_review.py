@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from jobsift.ml import models
 from jobsift.ml.features import VocabularyParams, with_model_text
-from jobsift.plans import labeling, modeling, review
+from jobsift.plans import labeling, modeling, prefilter, review
 from jobsift.sources.batch_files import batch_records
 from jobsift.sources.tables import MissingTableError
 
@@ -112,3 +112,32 @@ def test_exported_predictions_have_the_clean_label(spark, small_root):
     rows = modeling.relevance_predictions_export(spark, small_root)
     assert rows.columns == ["job_id", "title_for_agent", "agent_loop_clean_label", "true_label", "predicted_label"]
     assert rows.where("title_for_agent IS NULL").count() == 0
+
+
+def test_calibrated_confidence_is_closer_to_the_truth(spark, data_root):
+    root = os.path.join(data_root, "sf0.1")
+    rows = review.calibrated_confidence(spark, root).collect()
+    assert len(rows) == modeling.training_rows(spark, root).count() >= 1000
+    assert all(0 <= r.confidence <= 1 and 0.25 <= r.raw_confidence <= 1 for r in rows)
+    right = [float(r.true_label == r.predicted_label) for r in rows]
+    assert abs(sum(r.confidence for r in rows) - sum(right)) / len(rows) < 0.03
+    after, before = (sum((getattr(r, c) - x) ** 2 for r, x in zip(rows, right)) for c in ("confidence", "raw_confidence"))
+    assert after < before
+
+
+def test_next_labeling_round_lists_every_unlabeled_job(spark, small_root):
+    rows = review.next_labeling_round(spark, small_root).orderBy("labeling_rank").collect()
+    assert [r.labeling_rank for r in rows] == list(range(1, len(rows) + 1))
+    assert [r.batch_number for r in rows] == [i // 40 + 1 for i in range(len(rows))]
+    assert [(r.top_probability, r.job_id) for r in rows] == sorted((r.top_probability, r.job_id) for r in rows)
+    posted = {}
+    for p in spark.read.parquet(f"{small_root}/postings.parquet").collect():
+        order = (p.listed_time, p.description is not None, p.description or "", p.title is not None, p.title or "")
+        posted[p.job_id] = max(posted.get(p.job_id, ((-1.0,), None, None)), (order, p.title, p.description), key=lambda x: x[0])
+    assert all((r.title, r.description) == posted[r.job_id][1:] for r in rows)
+    labeled = {
+        r.job_id for r in modeling.cleaned(spark, small_root).collect()
+        if r.agent_loop_clean_label.strip() in ("Core", "Adjacent", "Company-context only", "Exclude")
+    }
+    domain = {r.job_id for r in prefilter.domain_prefilter(spark, small_root).select("job_id").collect()}
+    assert {r.job_id for r in rows} == domain - labeled and rows
