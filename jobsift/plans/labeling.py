@@ -448,16 +448,18 @@ def _strip_sql(expr: str) -> str:
     return f"regexp_replace({expr}, '{OUTER_WHITESPACE}', '', 'g')"
 
 
-INTEGRATION_LEVEL_SQL = f"""
-SELECT job_id, label, intensity,
+REVIEW_LEVELS_SQL = f"""
+SELECT job_id, reviewed_at, label, intensity,
   CASE WHEN label IN ('Exclude', 'Company-context only') THEN 'None'
        WHEN label = 'Adjacent' THEN CASE WHEN coalesce(try_cast(intensity AS DOUBLE), 0) <= 1 THEN 'Low' ELSE 'Moderate' END
        WHEN label = 'Core' THEN CASE WHEN coalesce(try_cast(intensity AS DOUBLE), 0) <= 1 THEN 'Moderate' ELSE 'High' END
   END AS integration_level
-FROM (SELECT job_id, {_strip_sql('agent_loop_clean_label')} AS label,
+FROM (SELECT job_id, reviewed_at, {_strip_sql('agent_loop_clean_label')} AS label,
              {_strip_sql('agent_loop_clean_intensity')} AS intensity FROM ({CLEANED_SQL}))
 """
 
+INTEGRATION_LEVEL_SQL = f"SELECT job_id, label, intensity, integration_level FROM ({REVIEW_LEVELS_SQL})"
+
 CORE_EXPORT_SQL = f"""
 SELECT job_id, coalesce(title_for_agent, '') AS title_for_agent, coalesce(description_for_agent, '') AS description_for_agent,
        company_name, job_industry_names, agent_loop_clean_label, agent_loop_clean_intensity, agent_loop_clean_role

@@ -505,7 +505,7 @@ def _strip(expr: str) -> str:
     return f"regexp_replace({expr}, '{OUTER_WHITESPACE}', '', 'g')"
 
 
-def _model_text_sql(a: str, b: str) -> str:
+def model_text_sql(a: str, b: str) -> str:
     from jobsift.functions.text import WHITESPACE_RUN
 
     joined = f"coalesce({a}, '') || ' | ' || coalesce({b}, '')"
@@ -534,10 +534,10 @@ FROM ({TRAINING_ROWS_SQL}) GROUP BY 1
 """
 
 MODEL_TEXT_SQL = f"""
-SELECT 'training' AS source, job_id AS id, {_model_text_sql('title_for_agent', 'description_for_agent')} AS model_text
+SELECT 'training' AS source, job_id AS id, {model_text_sql('title_for_agent', 'description_for_agent')} AS model_text
 FROM ({TRAINING_ROWS_SQL})
 UNION ALL
-SELECT 'request', request_id, {_model_text_sql('title', 'description')} FROM scoring_requests
+SELECT 'request', request_id, {model_text_sql('title', 'description')} FROM scoring_requests
 """
 
 
@@ -545,7 +545,7 @@ def _sql_count_list(view: str, terms) -> str:
     return "(" + " + ".join(f"CASE WHEN contains({view}, {quote(t)}) THEN 1 ELSE 0 END" for t in terms) + ")"
 
 
-_PAD = f"(' ' || lower({_model_text_sql('title', 'description')}) || ' ')"
+_PAD = f"(' ' || lower({model_text_sql('title', 'description')}) || ' ')"
 
 STRUCTURED_FEATURES_SQL = f"""
 SELECT request_id,
@@ -563,7 +563,7 @@ _STOPS_SQL = "[" + ", ".join(quote(w) for w in english_stop_words()) + "]"
 
 TRAIN_TEXTS_SQL = f"""
 SELECT job_id, model_text, md5(model_text) AS text_md5 FROM (
-  SELECT job_id, {_model_text_sql('title_for_agent', 'description_for_agent')} AS model_text FROM ({TRAINING_ROWS_SQL}))
+  SELECT job_id, {model_text_sql('title_for_agent', 'description_for_agent')} AS model_text FROM ({TRAINING_ROWS_SQL}))
 """
 
 _TOKENS_SQL = (

@@ -164,15 +164,16 @@ _KEYWORDS_SQL = " OR ".join(
               "gmp", "genome editing")
 )
 
-DOMAIN_PREFILTER_SQL = f"""
-SELECT job_id, title, tagged, keyword_match FROM (
-  SELECT p.job_id, p.title,
-         p.job_id IN (SELECT job_id FROM job_industries WHERE industry_id IN (12, 3238, 15)) AS tagged,
+DOMAIN_POSTINGS_SQL = f"""
+SELECT * FROM (
+  SELECT p.*, p.job_id IN (SELECT job_id FROM job_industries WHERE industry_id IN (12, 3238, 15)) AS tagged,
          ({_KEYWORDS_SQL}) AS keyword_match
   FROM postings p)
 WHERE tagged OR keyword_match
 """
 
+DOMAIN_PREFILTER_SQL = f"SELECT job_id, title, tagged, keyword_match FROM ({DOMAIN_POSTINGS_SQL})"
+
 IND_NDA_COUNT_SQL = r"""
 SELECT job_id, CAST(len(regexp_extract_all(
          ' ' || regexp_replace(coalesce(title, '') || ' ' || coalesce(description, ''), '([^\p{L}\p{N}_])', '\1\1', 'g') || ' ',
