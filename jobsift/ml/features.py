@@ -48,12 +48,12 @@ class VocabularyParams:
 
 
 def training_rows(
-    cleaned: DataFrame, labels: Sequence[str] = lx.RELEVANCE_LABELS, under_review: bool = False
+    cleaned: DataFrame, labels: Sequence[str] = lx.RELEVANCE_LABELS, under_review: bool = False, extra: Sequence[str] = ()
 ) -> DataFrame:
     """Cleaned rows usable for training: the stripped clean label is one of
     ``labels`` and no human review is pending (flag null or one of the
     no-review values after lower-casing and stripping), unless rows
-    ``under_review`` count as well.  Repeats stay."""
+    ``under_review`` count as well.  Repeats stay, and so do ``extra`` columns."""
     label = strip_ws(F.col("agent_loop_clean_label"))
     keep = label.isin(list(labels))
     if not under_review and "agent_loop_needs_human_review" in cleaned.columns:
@@ -65,6 +65,7 @@ def training_rows(
         "description_for_agent",
         label.alias("label"),
         F.col("agent_loop_clean_intensity").alias("intensity"),
+        *extra,
     )
 
 
