@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobsift.ml import features
 from jobsift.ml.features import VocabularyParams
@@ -39,3 +40,26 @@ def test_vectors_hold_the_long_weights_and_need_no_python_process(texts):
         got = dict(zip(r.tfidf.indices.tolist(), r.tfidf.values.tolist()))
         assert got == pytest.approx(want.get(r.job_id, {}), rel=1e-12)
         assert not got or math.isclose(sum(v * v for v in got.values()), 1.0)
+
+
+def test_vectors_are_made_row_by_row(texts):
+    params = VocabularyParams()
+    vocabulary = features.fit_vocabulary(texts, params).cache()
+    vectors = features.text_vectors(texts, vocabulary, vocabulary.count(), params)
+    plan = vectors._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Aggregate" not in plan
+
+
+def test_statistics_of_folds_add_up_to_those_of_all_rows(texts):
+    stops = VocabularyParams().stops()
+    parts = features.term_statistics(texts.withColumn("fold", F.col("job_id") % 3), stops, ["fold"])
+    summed = parts.groupBy("term").agg(F.sum("df").alias("df"), F.sum("total").alias("total"))
+    whole = {tuple(r) for r in features.term_statistics(texts, stops).collect()}
+    assert {tuple(r) for r in summed.collect()} == whole
+    assert ("cell", 60, 60) in whole and ("word1", 9, 18) in whole
+
+
+def test_without_a_vocabulary_vectors_are_empty(texts):
+    params = VocabularyParams(min_df=1_000)
+    vectors = features.text_vectors(texts, features.fit_vocabulary(texts, params), 0, params)
+    assert {r.tfidf.size for r in vectors.collect()} == {0}
