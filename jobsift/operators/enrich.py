@@ -104,6 +104,27 @@ def company_attributes(companies: DataFrame, company_industries: DataFrame, comp
     return fields.join(industries, "company_id", "full").join(specialities, "company_id", "full")
 
 
+def join_attributes(postings: DataFrame, jobs: DataFrame, companies: DataFrame) -> DataFrame:
+    """Postings with their :func:`job_attributes` and :func:`company_attributes`,
+    and the combined text."""
+    # Names and company fields meet the narrow key pairs first, so the wide
+    # postings are shuffled once, on a key that no company dominates.
+    pairs = postings.select("job_id", "company_id").distinct()
+    context = (
+        pairs.join(companies, "company_id", "left")
+        .join(jobs, "job_id", "left")
+        .withColumnsRenamed({"job_id": "_job", "company_id": "_company"})
+    )
+    same = F.col("job_id").eqNullSafe(F.col("_job")) & F.col("company_id").eqNullSafe(F.col("_company"))
+    joined = postings.join(context, same)
+    columns = (
+        postings.columns
+        + list(COMPANY_RENAMES.values())
+        + ["job_skill_names", "job_industry_names", "company_industry_names", "company_specialities"]
+    )
+    return joined.select(*columns, lower_joined(list(COMBINED_TEXT_FIELDS)).alias("combined_text_full"))
+
+
 def build_master(
     postings: DataFrame,
     companies: DataFrame,
@@ -121,19 +142,4 @@ def build_master(
     """
     jobs = job_attributes(job_skills, skills, job_industries, industries)
     comps = company_attributes(companies, company_industries, company_specialities)
-    # Names and company fields meet the narrow key pairs first, so the wide
-    # postings are shuffled once, on a key that no company dominates.
-    pairs = postings.select("job_id", "company_id").distinct()
-    context = (
-        pairs.join(comps, "company_id", "left")
-        .join(jobs, "job_id", "left")
-        .withColumnsRenamed({"job_id": "_job", "company_id": "_company"})
-    )
-    same = F.col("job_id").eqNullSafe(F.col("_job")) & F.col("company_id").eqNullSafe(F.col("_company"))
-    joined = postings.join(context, same)
-    columns = (
-        postings.columns
-        + list(COMPANY_RENAMES.values())
-        + ["job_skill_names", "job_industry_names", "company_industry_names", "company_specialities"]
-    )
-    return joined.select(*columns, lower_joined(list(COMBINED_TEXT_FIELDS)).alias("combined_text_full"))
+    return join_attributes(postings, jobs, comps)

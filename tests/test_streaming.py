@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import oracle
+from jobsift.operators.enrich import COMPANY_RENAMES
 from jobsift.operators.labels import merge_batches
 from jobsift.plans import curation, labeling
 from jobsift.sources.schemas import LABELED_BATCHES, SCORING_REQUESTS
@@ -141,3 +142,15 @@ def test_deliveries_keep_what_a_single_merge_keeps(spark, data_root):
     merged = labeling.merge_batch_files(spark, root).groupBy("source_batch_file").count().collect()
     assert {r.file_name: r.rows_kept for r in got if r.rows_kept} == {r[0]: r[1] for r in merged}
     assert len(got) == spark.read.parquet(f"{root}/batch_files.parquet").count()
+
+
+def test_micro_batches_send_no_lookup_to_every_task(spark, capsys):
+    columns = "job_id BIGINT, company_id BIGINT, title STRING, description STRING, skills_desc STRING"
+    postings = spark.createDataFrame([(1, 7, "a", "b", "c"), (2, None, "a", "b", "c")], columns)
+    jobs = spark.createDataFrame([(1, "sql", "biotech")], "job_id BIGINT, job_skill_names STRING, job_industry_names STRING")
+    fields = ", ".join(f"{name} STRING" for name in (*COMPANY_RENAMES.values(), "company_industry_names", "company_specialities"))
+    companies = spark.createDataFrame([(7, *["x"] * (len(COMPANY_RENAMES) + 2))], f"company_id BIGINT, {fields}")
+    rows = scoring_stream._master_rows(postings, jobs, companies)
+    rows.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {(r["job_id"], r["job_skill_names"], r["company_specialities"]) for r in rows.collect()} == {(1, "sql", "x"), (2, None, None)}
