@@ -118,3 +118,17 @@ def test_stream_equals_batch(spark, small_root):
     batch = oracle.rows_of(modeling.gated_scoring_batch(spark, small_root).toPandas())
     stream = oracle.rows_of(scoring_stream.gated_scoring_stream(spark, small_root).toPandas())
     assert batch == stream
+
+
+def test_report_works_predictions_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def predicted(label):
+        seen.add(1)
+        return label
+
+    rows = spark.createDataFrame([("Core",), ("Exclude",), ("Exclude",)], "true_label STRING")
+    scored = rows.withColumn("predicted_label", F.udf(predicted)("true_label"))
+    report = {r["row"]: r for r in evaluation.classification_report(scored, ["Core", "Exclude"]).collect()}
+    assert (report["Exclude"]["support"], report["accuracy"]["f1"]) == (2, 1.0)
+    assert seen.value == 3
