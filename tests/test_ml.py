@@ -3,6 +3,7 @@ model invariants."""
 
 import math
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,3 +133,24 @@ def test_report_works_predictions_out_once(spark):
     report = {r["row"]: r for r in evaluation.classification_report(scored, ["Core", "Exclude"]).collect()}
     assert (report["Exclude"]["support"], report["accuracy"]["f1"]) == (2, 1.0)
     assert seen.value == 3
+
+
+def test_fits_that_fill_the_cluster_run_two_at_once(spark, monkeypatch):
+    n = 2 * spark.sparkContext.defaultParallelism
+    # texts made up for the test
+    rows = [(i, "gene model" if i % 2 else "sales office", f"word{i % 3}", "Core" if i % 2 else "Exclude") for i in range(n)]
+    table = spark.createDataFrame(rows, "job_id BIGINT, title_for_agent STRING, description_for_agent STRING, label STRING")
+    begun, both, met, fit = [], threading.Event(), [], models.fit
+
+    def waiting_fit(*args, **kwargs):
+        begun.append(1)
+        if len(begun) == 2:
+            both.set()
+        met.append(both.wait(30))
+        return fit(*args, **kwargs)
+
+    monkeypatch.setattr(models, "fit", waiting_fit)
+    monkeypatch.setattr(models, "MIN_ROWS_PER_PARTITION", 1)
+    result = models.train_with_cv(table, ["Core", "Exclude"], models.TrainParams(folds=2, rows_per_partition=1))
+    assert met == [True] * 3
+    assert result.oof.where("label = predicted_label").count() == n
